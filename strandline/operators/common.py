@@ -27,13 +27,13 @@ def windows_of(length: Column, window: int) -> Column:
 
 
 def batch_contig_grid(batches: DataFrame, contigs: DataFrame) -> DataFrame:
-    """One row per batch and index contig, built as an equi-join on contig_idx.
+    """Every row of ``batches`` once per index contig, built as an equi-join on contig_idx.
 
     Each batch row fans out over the index's contig_idx range (a scalar
     subquery), then meets the contig index on that key; no Cartesian product.
     """
     lo = contigs.select(F.min("contig_idx")).scalar()
     hi = contigs.select(F.max("contig_idx")).scalar()
-    fanned = batches.select("batch", F.explode(F.sequence(lo, hi)).alias("contig_idx"))
+    fanned = batches.select("*", F.explode(F.sequence(lo, hi)).alias("contig_idx"))
     return fanned.join(bounded_broadcast(contigs.select("contig", "contig_idx", "length")),
                        "contig_idx")
