@@ -9,6 +9,7 @@ from strandline.operators import alignment_stats as S
 from strandline.operators import alignments as A
 from strandline.operators import genome as G
 from strandline.operators import pileup as P
+from strandline.operators import seeding as SD
 from strandline.sources import tables as T
 
 # Region served by the alignment region lookup.
@@ -101,3 +102,8 @@ def active_regions(spark: SparkSession, root: str) -> DataFrame:
 def load_genome(spark: SparkSession, root: str) -> DataFrame:
     """The genome re-cut into fixed 10,000-base tiles, checked against the index."""
     return G.load_genome(T.genome_tiles(spark, root), T.contig_index(spark, root))
+
+
+def seed_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate loci of every read from exact 19-base matches on both strands."""
+    return SD.seed_candidates(T.fastq_reads(spark, root), T.genome_tiles(spark, root))

@@ -215,3 +215,18 @@ LEFT JOIN c ON r.batch = c.batch AND r.sample = c.sample AND r.qname = c.qname A
   AND r.rg_sm IS NOT DISTINCT FROM c.rg_sm AND r.rg_pu IS NOT DISTINCT FROM c.rg_pu
 LEFT JOIN dup_names dn ON c.n = 2 AND dn.batch = r.batch AND dn.sample = r.sample AND dn.qname = r.qname
 LEFT JOIN dup_lone dl ON c.n = 1 AND dl.batch = r.batch AND dl.sample = r.sample AND dl.qname = r.qname AND dl.flag = r.flag"""
+
+SEED_CANDIDATES = """WITH g0 AS (SELECT DISTINCT contig, start, seq FROM genome_tiles),
+gb AS (SELECT contig, start + i - 1 AS p, upper(substr(seq, i, 1)) AS base FROM (SELECT *, unnest(range(1, length(seq) + 1)) AS i FROM g0)),
+gs AS (SELECT contig, string_agg(base, '' ORDER BY p) AS s FROM gb GROUP BY contig),
+gw AS (SELECT contig, p, substr(s, p, 19) AS kmer FROM (SELECT *, unnest(range(1, length(s) - 17)) AS p FROM gs)),
+gk AS (SELECT * FROM gw WHERE NOT contains(kmer, 'N')),
+ok AS (SELECT kmer FROM gk GROUP BY kmer HAVING count(*) <= 500),
+r AS (SELECT DISTINCT * FROM fastq_reads WHERE length(qual) = length(seq)),
+rs AS (SELECT batch, sample, mate, read_idx, '+' AS strand, upper(seq) AS s FROM r
+       UNION ALL SELECT batch, sample, mate, read_idx, '-', reverse(translate(upper(seq), 'ACGT', 'TGCA')) FROM r),
+rw AS (SELECT batch, sample, mate, read_idx, strand, o, substr(s, o + 1, 19) AS kmer
+       FROM (SELECT *, unnest(range(0, length(s) - 18)) AS o FROM rs WHERE length(s) >= 19))
+SELECT w.batch, w.sample, w.mate, w.read_idx, g.contig, w.strand, g.p - w.o AS diagonal, count(*)::INT AS votes
+FROM rw w JOIN gk g USING (kmer) WHERE w.kmer IN (SELECT kmer FROM ok) AND NOT contains(w.kmer, 'N')
+GROUP BY ALL"""

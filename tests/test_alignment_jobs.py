@@ -60,3 +60,19 @@ def test_depth_quantiles_within_rank_tolerance(spark, odd):
             upto = below + h0.get(value, 0)
             exact = q * length
             assert below - 0.01 * length <= exact <= upto + 0.01 * length, (b, s, c, q, value)
+
+
+def test_seed_candidates_match_sql(spark, odd):
+    assert_same(P.seed_candidates(spark, odd), Q.SEED_CANDIDATES, odd)
+
+
+def test_seed_candidates_do_not_depend_on_tiling(spark, odd):
+    from strandline.operators import seeding
+    from strandline.sources import tables as T
+    reads, tiles = T.fastq_reads(spark, odd), T.genome_tiles(spark, odd)
+    a = seeding.seed_candidates(reads, tiles)
+    b = seeding.genome_kmers(tiles, tile=777)
+    c = (seeding.read_kmers(reads).join(b, "kmer")
+         .groupBy("batch", "sample", "mate", "read_idx", "contig", "strand",
+                  (F.col("p") - F.col("o")).alias("diagonal")).agg(F.count(F.lit(1)).cast("int").alias("votes")))
+    assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
