@@ -402,3 +402,72 @@ def adapter_stats(trimmed: DataFrame, top: int = 20) -> DataFrame:
     w = Window.partitionBy("batch", "sample", "mate").orderBy(F.col("tail_reads").desc(), "tail")
     ranked = tails.withColumn("tail_rank", F.row_number().over(w)).where(F.col("tail_rank") <= top)
     return totals.join(ranked, ["batch", "sample", "mate"], "left")
+
+
+# ------------------------------------------------------------------ per-sample summary
+
+def _rates(df: DataFrame, prefix: str) -> list:
+    b = F.col(f"{prefix}_bases")
+    return [F.when(b > 0, F.col(f"{prefix}_q20") / b).alias(f"{prefix}_q20_rate"),
+            F.when(b > 0, F.col(f"{prefix}_q30") / b).alias(f"{prefix}_q30_rate"),
+            F.when(b > 0, F.col(f"{prefix}_gc") / b).alias(f"{prefix}_gc_rate")]
+
+
+def _totals(records: DataFrame, prefix: str) -> DataFrame:
+    return records.groupBy("batch", "sample").agg(
+        F.count(F.lit(1)).alias(f"{prefix}_reads"),
+        F.sum(F.length("seq")).cast("long").alias(f"{prefix}_bases"),
+        F.sum(R.count_quals_at_least("qual", 20)).cast("long").alias(f"{prefix}_q20"),
+        F.sum(R.count_quals_at_least("qual", 30)).cast("long").alias(f"{prefix}_q30"),
+        F.sum(R.count_bases("seq", "GC")).cast("long").alias(f"{prefix}_gc"))
+
+
+def qc_summary_of(raw_records: DataFrame, clean_pair_rows: DataFrame, raw_pairs: DataFrame,
+                  stages: DataFrame | None = None) -> DataFrame:
+    """One row per sample: raw and clean reads and bases, share kept, Q20, Q30, GC, duplication."""
+    raw = _totals(raw_records, "raw")
+    clean = _totals(pairs_as_records(clean_pair_rows), "clean")
+    dup = raw_pairs.groupBy("batch", "sample").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_distinct("seq1", "seq2").alias("distinct_pairs"))
+    out = raw.join(clean, ["batch", "sample"], "left").join(dup, ["batch", "sample"], "left")
+    if stages is not None:
+        out = out.join(stages, ["batch", "sample"], "left")
+    z = F.lit(0)
+    cols = ["batch", "sample"] + (["stage"] if stages is not None else []) + [
+        "raw_reads", "raw_bases", F.coalesce("clean_reads", z).cast("long").alias("clean_reads"),
+        F.coalesce("clean_bases", z).cast("long").alias("clean_bases"),
+        (F.coalesce("clean_reads", z) / F.col("raw_reads")).alias("kept_rate"),
+        *_rates(out, "raw"),
+        F.when(F.col("clean_bases") > 0, F.col("clean_q20") / F.col("clean_bases")).alias("clean_q20_rate"),
+        F.when(F.col("clean_bases") > 0, F.col("clean_q30") / F.col("clean_bases")).alias("clean_q30_rate"),
+        F.when(F.col("clean_bases") > 0, F.col("clean_gc") / F.col("clean_bases")).alias("clean_gc_rate"),
+        F.when(F.col("pairs") > 0, 1 - F.col("distinct_pairs") / F.col("pairs")).alias("dup_rate")]
+    return out.select(*cols)
+
+
+def trimmed_pairs(reads: DataFrame, polyg: str = "auto") -> DataFrame:
+    """Pairs after poly-G trimming (two-colour names when ``polyg='auto'``) and adapter trimming."""
+    pairs = mate_pairs(clean_records(reads))
+    if polyg != "off":
+        for m in ("1", "2"):
+            cond = is_two_colour(f"name{m}") if polyg == "auto" else F.lit(True)
+            cut = F.when(cond, polyg_cut(f"seq{m}")).otherwise(0)
+            keep = F.length(f"seq{m}") - cut
+            pairs = (pairs.withColumn(f"polyg{m}", cut.cast("int"))
+                     .withColumn(f"seq{m}", F.substring(f"seq{m}", F.lit(1), keep))
+                     .withColumn(f"qual{m}", F.substring(f"qual{m}", F.lit(1), keep)))
+    over = adapter_overlap(pairs)
+    keep1 = F.length("seq1") - F.col("trim1")
+    keep2 = F.length("seq2") - F.col("trim2")
+    return (over.withColumn("seq1", F.substring("seq1", F.lit(1), keep1))
+            .withColumn("qual1", F.substring("qual1", F.lit(1), keep1))
+            .withColumn("seq2", F.substring("seq2", F.lit(1), keep2))
+            .withColumn("qual2", F.substring("qual2", F.lit(1), keep2)))
+
+
+def read_qc_run(reads: DataFrame) -> DataFrame:
+    """The full per-pair QC chain: pair, trim poly-G, trim adapters, filter; verdict per pair."""
+    t = trimmed_pairs(reads)
+    v1 = read_verdict(F.col("seq1"), F.col("qual1"))[3]
+    v2 = read_verdict(F.col("seq2"), F.col("qual2"))[3]
+    return t.withColumn("verdict", pair_verdict(v1, v2))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandline.operators import read_qc as Q
+from strandline.operators.manifest import resolve_sample_manifest as resolve_manifest
 from strandline.sources import tables as T
 
 
@@ -75,3 +77,31 @@ def overlap_insert_sizes(spark: SparkSession, root: str) -> DataFrame:
 def adapter_stats(spark: SparkSession, root: str) -> DataFrame:
     """Adapter-trimmed reads and bases, and the most common cut tails."""
     return Q.adapter_stats(Q.trim_adapters(_reads(spark, root)))
+
+
+def _stages(spark, root):
+    """The FASTQ start stage ('raw' or 'clean') of each sample in the resolved manifest."""
+    m = resolve_manifest(T.sample_manifest(spark, root)).where(F.col("stage").isin("raw", "clean"))
+    return m.groupBy("batch", "sample").agg(F.max("stage").alias("stage"))
+
+
+def qc_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Batch QC summary: one row per sample with raw and clean totals, kept share, quality and duplication."""
+    reads = _reads(spark, root)
+    recs = Q.clean_records(reads)
+    return Q.qc_summary_of(recs, Q.passing_pairs(reads), Q.mate_pairs(recs), _stages(spark, root))
+
+
+def sample_read_qc(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-stage samples of the manifest through pairing, poly-G and adapter trimming and the
+    read filter; one summary row per sample of the kept (clean) pairs against the raw ones."""
+    raw_samples = _stages(spark, root).where(F.col("stage") == "raw").select("batch", "sample")
+    reads = _reads(spark, root).join(raw_samples, ["batch", "sample"], "left_semi")
+    run = Q.read_qc_run(reads)
+    clean = run.where(F.col("verdict") == "pass")
+    summary = Q.qc_summary_of(Q.clean_records(reads), clean, Q.mate_pairs(Q.clean_records(reads)))
+    trims = run.groupBy("batch", "sample").agg(
+        F.count_if((F.col("polyg1") > 0) | (F.col("polyg2") > 0)).alias("polyg_trimmed_pairs"),
+        F.count_if((F.col("trim1") > 0) | (F.col("trim2") > 0)).alias("adapter_trimmed_pairs"),
+        F.count_if(F.col("verdict") != "pass").alias("failed_pairs"))
+    return summary.join(trims, ["batch", "sample"], "left")
