@@ -17,9 +17,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     size ``shuffle_partitions`` to the data (AQE coalesces small partitions).
     """
     builder = SparkSession.builder.appName(app_name)
+    conf = {}
     if master:
         builder = builder.master(master)
-    conf = {
+        if master.startswith("local"):
+            # In local mode the driver JVM runs every task; give it room.
+            conf["spark.driver.memory"] = os.environ.get("STRANDLINE_DRIVER_MEMORY", "16g")
+    conf.update({
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -27,7 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-    }
+    })
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
