@@ -64,3 +64,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         os.makedirs(base, exist_ok=True)
         return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stage_table(df, name: str):
+    """Write ``df`` as Parquet under the checkpoint folder and return a DataFrame over it.
+
+    Used between stages of a run: later stages read the stored table instead of
+    recomputing its lineage, and a lost executor costs only a re-read.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

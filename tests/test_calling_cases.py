@@ -76,3 +76,31 @@ def test_caller_finds_a_planted_heterozygous_snp(spark):
     assert [r.pos for r in gv if r.alts != "<NON_REF>"] == [planted]
     covered = sum(r.end - r.pos + 1 for r in gv)
     assert covered == len(genome) and gv[0].pos == 1 and gv[-1].end == len(genome)
+
+
+def test_revision_uses_cohort_frequency(spark):
+    from strandline.operators import joint
+    schema = ("contig string, pos long, batch string, ref string, alts string, sample string, gt string, "
+              "phased boolean, dp int, ad string, gq int, pl string, no_call_reason string")
+    rows = [("chr1", 10, "B1", "A", "G", f"S{i}", "1/1", False, 20, "0,20", 60, "600,60,0", None)
+            for i in range(8)]
+    # A weak call that a common ALT should turn from 0/1 to 1/1.
+    rows.append(("chr1", 10, "B1", "A", "G", "S9", "0/1", False, 3, "1,2", 3, "30,0,3", None))
+    out = {r.sample: r for r in joint.revise_genotypes(spark.createDataFrame(rows, schema)).collect()}
+    assert out["S9"].gt == "1/1" and out["S9"].revised
+    assert out["S0"].gt == "1/1" and not out["S0"].revised
+
+
+def test_release_writer_skips_finished_stages(spark, odd):
+    import os
+    import tempfile
+    from strandline.plans.runs import release_cohort
+    from strandline.sources import tables as T
+    out = tempfile.mkdtemp(prefix="strandline-release-")
+    args = (T.cohort_sites(spark, odd), T.cohort_calls(spark, odd), T.contig_index(spark, odd),
+            T.contig_wanted(spark, odd))
+    paths = release_cohort(spark, *args, out)
+    stamp = {k: os.path.getmtime(os.path.join(p, "_SUCCESS")) for k, p in paths.items()}
+    again = release_cohort(spark, *args, out)
+    assert {k: os.path.getmtime(os.path.join(p, "_SUCCESS")) for k, p in again.items()} == stamp
+    assert spark.read.parquet(paths["density"]).count() > 0
