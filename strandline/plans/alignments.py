@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.operators import aligner as AL
 from strandline.operators import alignment_stats as S
 from strandline.operators import alignments as A
 from strandline.operators import genome as G
 from strandline.operators import pileup as P
 from strandline.operators import seeding as SD
+from strandline.operators.manifest import resolve_sample_manifest as resolve_manifest
+from strandline.session import stage_table
 from strandline.sources import tables as T
 
 # Region served by the alignment region lookup.
@@ -107,3 +110,31 @@ def load_genome(spark: SparkSession, root: str) -> DataFrame:
 def seed_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidate loci of every read from exact 19-base matches on both strands."""
     return SD.seed_candidates(T.fastq_reads(spark, root), T.genome_tiles(spark, root))
+
+
+def align_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Placement of every read from its best seeds, unmapped reads kept."""
+    return AL.align_reads(T.fastq_reads(spark, root), T.genome_tiles(spark, root), T.contig_index(spark, root))
+
+
+def resolve_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Both mates' records with pair flags, mate positions and template lengths."""
+    placed = AL.align_reads(T.fastq_reads(spark, root), T.genome_tiles(spark, root), T.contig_index(spark, root))
+    return AL.resolve_pairs(stage_table(placed, "placed-reads"))
+
+
+def aligned_from_reads(spark: SparkSession, reads: DataFrame, root: str) -> DataFrame:
+    """Reads to duplicate-marked alignment records with read groups (aligned-read columns)."""
+    placed = stage_table(AL.align_reads(reads, T.genome_tiles(spark, root), T.contig_index(spark, root)),
+                         "placed-reads")
+    records = AL.with_read_group(AL.resolve_pairs(placed))
+    marked = A.with_duplicate_flags(A.mark_duplicates(records))
+    return stage_table(marked.select(*T.SCHEMAS["aligned_reads"].fieldNames()), "sample-alignments")
+
+
+def sample_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Clean-stage samples' reads to sorted, duplicate-marked alignments; the summary statistics
+    of each sample's alignments, one row per sample."""
+    current = resolve_manifest(T.sample_manifest(spark, root)).where(F.col("stage") == "clean")
+    reads = T.fastq_reads(spark, root).join(current.select("batch", "sample"), ["batch", "sample"], "left_semi")
+    return S.alignment_summary(aligned_from_reads(spark, reads, root))
