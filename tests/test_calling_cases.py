@@ -104,3 +104,26 @@ def test_release_writer_skips_finished_stages(spark, odd):
     again = release_cohort(spark, *args, out)
     assert {k: os.path.getmtime(os.path.join(p, "_SUCCESS")) for k, p in again.items()} == stamp
     assert spark.read.parquet(paths["density"]).count() > 0
+
+
+def test_haplotype_likelihoods_favour_the_carried_allele(spark):
+    from strandline.operators import haplotypes
+    genome = "ACGTTGCAAC" * 20
+    tiles = spark.createDataFrame([("chr1", 1, genome)], "contig string, start long, seq string")
+    contigs = spark.createDataFrame([("chr1", 0, len(genome))], "contig string, contig_idx int, length long")
+    planted = 100
+    alt = "T" if genome[planted - 1] != "T" else "G"
+    reads = []
+    for i in range(12):
+        start = 60 + i
+        seq = list(genome[start - 1:start - 1 + 60])
+        if i % 2 == 0:
+            seq[planted - start] = alt
+        reads.append(("S1", "B1", f"r{i}", 99, "chr1", start, 60, "60M", "chr1", start + 100, 160,
+                      "".join(seq), "I" * 60, 0, None, None, None, None, None))
+    aln = spark.createDataFrame(reads, SCHEMAS["aligned_reads"])
+    rows = haplotypes.haplotype_likelihoods(aln, P.pileup(aln, tiles), contigs).collect()
+    assert len(rows) == 12 and {r.alt for r in rows} == {alt}
+    for r in rows:
+        carries = int(r.qname[1:]) % 2 == 0
+        assert (r.log10_alt > r.log10_ref) == carries
