@@ -108,3 +108,16 @@ def test_sam_text_round_trip(spark, odd):
     assert got.select(*cols).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*cols)).count() == 0
     assert got.where("rg_lb <> 'SMP000-017'").count() == 0
+
+
+def test_gvcf_text_round_trip(spark, odd):
+    from strandline.sources import vcf
+    out = fresh()
+    g = T.gvcf_records(spark, odd).dropDuplicates()
+    vcf.write_gvcf(g, T.contig_index(spark, odd), out)
+    parts = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.endswith(".gz")]
+    back = X.read_gvcfs(spark, parts, "B000")
+    cols = ["sample", "contig", "pos", "end", "ref", "alts", "qual", "gt", "dp", "min_dp", "ad", "gq", "pl"]
+    known = g.join(T.contig_index(spark, odd).select("contig"), "contig", "left_semi").select(*cols)
+    assert back.select(*cols).exceptAll(known).count() == 0
+    assert known.exceptAll(back.select(*cols)).count() == 0
