@@ -127,3 +127,22 @@ def test_haplotype_likelihoods_favour_the_carried_allele(spark):
     for r in rows:
         carries = int(r.qname[1:]) % 2 == 0
         assert (r.log10_alt > r.log10_ref) == carries
+
+
+def test_site_clusters_do_not_depend_on_bin_size(spark):
+    from strandline.operators.common import cluster_spans
+    spans = [(1, 10), (5, 20), (20, 25), (30, 31), (31, 60), (95, 130), (101, 102), (150, 150), (299, 420),
+             (401, 402), (450, 451)]
+    df = spark.createDataFrame([("B1", "chr1", s, e, i) for i, (s, e) in enumerate(spans)],
+                               "batch string, contig string, s long, e long, i int")
+
+    def groups(size):
+        rows = cluster_spans(df, ["batch", "contig"], "s", "e", ["i"], size).collect()
+        by = {}
+        for r in rows:
+            by.setdefault((r.cluster.bin, r.cluster.n), set()).add(r.i)
+        return sorted(sorted(g) for g in by.values())
+
+    expected = [[0, 1, 2], [3, 4], [5, 6], [7], [8, 9], [10]]
+    for size in (7, 50, 100, 1000):
+        assert groups(size) == expected
