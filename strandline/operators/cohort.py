@@ -385,18 +385,22 @@ def _em_group(pdf):
     calls = int(lk.shape[0])
     af = None
     if calls:
-        f = 0.5
-        for _ in range(100_000):
-            w0, w1, w2 = (1 - f) ** 2 * lk[:, 0], 2 * f * (1 - f) * lk[:, 1], f * f * lk[:, 2]
-            tot = w0 + w1 + w2
-            good = tot > 0
-            if not good.any():
-                break
-            new = float(((w1[good] + 2 * w2[good]) / tot[good]).sum() / (2 * good.sum()))
-            done = abs(new - f) < 1e-10
-            f = new
-            if done:
+        # Samples with equal likelihoods move the frequency alike, so each triple is worked out once.
+        triples, times = np.unique(lk, axis=0, return_counts=True)
+        groups = [(*triple, n) for triple, n in zip(triples.tolist(), times.tolist())]
+        f, change = 0.5, 1.0
+        while change >= 1e-10:
+            copies = seen = 0.0
+            for l0, l1, l2, n in groups:
+                het, hom = 2 * f * (1 - f) * l1, f * f * l2
+                total = (1 - f) ** 2 * l0 + het + hom
+                if total > 0:
+                    copies += n * (het + 2 * hom) / total
+                    seen += n
+            if not seen:
                 break
+            change = abs(copies / (2 * seen) - f)
+            f = copies / (2 * seen)
         af = f
     return pd.DataFrame([{"batch": key["batch"], "contig": key["contig"], "pos": int(key["pos"]),
                           "ref": key["ref"], "alt": key["alts"], "calls": calls, "af_ml": af}])

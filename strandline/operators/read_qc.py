@@ -281,10 +281,7 @@ def valid_records(ingested: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ adapter overlap
 
-ADAPTER_SCHEMA = T.StructType([
-    T.StructField("batch", T.StringType()), T.StructField("sample", T.StringType()),
-    T.StructField("read_idx", T.LongType()), T.StructField("insert_size", T.IntegerType()),
-    T.StructField("trim1", T.IntegerType()), T.StructField("trim2", T.IntegerType())])
+ADAPTER_FIELDS = [T.StructField(name, T.IntegerType()) for name in ("insert_size", "trim1", "trim2")]
 
 
 def _overlap_kernel(min_overlap: int, max_diff: int, max_diff_pct: int):
@@ -339,15 +336,10 @@ def _overlap_kernel(min_overlap: int, max_diff: int, max_diff_pct: int):
             ins = np.where(found, insert, 0)
             trim1 = np.where(found & (ins < l1), l1 - ins, 0)
             trim2 = np.where(found & (ins < l2), l2 - ins, 0)
-            yield pa.RecordBatch.from_pydict({
-                "batch": rb.column("batch"), "sample": rb.column("sample"),
-                "read_idx": rb.column("read_idx"),
-                "insert_size": pa.array(np.where(found, insert, 0), type=pa.int32(),
-                                        mask=~found),
-                "trim1": pa.array(trim1, type=pa.int32()),
-                "trim2": pa.array(trim2, type=pa.int32())}, schema=pa.schema([
-                    ("batch", pa.string()), ("sample", pa.string()), ("read_idx", pa.int64()),
-                    ("insert_size", pa.int32()), ("trim1", pa.int32()), ("trim2", pa.int32())]))
+            found_columns = {"insert_size": pa.array(insert, type=pa.int32(), mask=~found),
+                             "trim1": pa.array(trim1, type=pa.int32()), "trim2": pa.array(trim2, type=pa.int32())}
+            yield pa.RecordBatch.from_arrays([*rb.columns, *found_columns.values()],
+                                             [*rb.schema.names, *found_columns])
     return kernel
 
 
@@ -361,9 +353,8 @@ def adapter_overlap(pairs: DataFrame, min_overlap: int = 30, max_diff: int = 5,
     and ``trim1``/``trim2`` say how many 3' bases to cut.  Offsets are tested
     for a whole Arrow batch of pairs at once with NumPy.
     """
-    found = pairs.select(*PAIR_KEY, "seq1", "seq2").mapInArrow(
-        _overlap_kernel(min_overlap, max_diff, max_diff_pct), ADAPTER_SCHEMA)
-    return pairs.join(found, PAIR_KEY)
+    return pairs.mapInArrow(_overlap_kernel(min_overlap, max_diff, max_diff_pct),
+                            T.StructType([*pairs.schema.fields, *ADAPTER_FIELDS]))
 
 
 def trim_adapters(reads: DataFrame) -> DataFrame:

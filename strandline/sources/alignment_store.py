@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from strandline.operators.alignments import order_keys
+from strandline.sources.tables import SCHEMAS
 
 
 def write_sorted_alignments(aligned: DataFrame, contigs: DataFrame, root: str,
@@ -24,4 +26,7 @@ def write_sorted_alignments(aligned: DataFrame, contigs: DataFrame, root: str,
 
 
 def read_sorted_alignments(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root)
+    """The stored records; sample and batch names stay text even if they look like numbers."""
+    schema = SCHEMAS["aligned_reads"]
+    return spark.read.schema(T.StructType([*schema, T.StructField("ord_idx", T.IntegerType()),
+                                           T.StructField("ord_pos", T.LongType())])).parquet(root)

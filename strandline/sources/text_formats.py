@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -29,24 +30,36 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
                     F.get("e.value", 0).alias("path1"), F.get("e.value", 1).alias("path2"))
 
 
+def _plain_path(path):
+    """A path without ``file:`` and repeated slashes, as Spark and users write it differently."""
+    return F.regexp_replace(F.regexp_replace(path, r"^file:/+", "/"), r"(?<!:)/{2,}", "/")
+
+
 def read_fastq_files(spark: SparkSession, manifest: DataFrame, batch: str) -> DataFrame:
     """FASTQ records of every manifest row (path1 = mate 1, path2 = mate 2), plain or gzip,
-    with the record ordinal of each file as read_idx."""
+    with the record ordinal of each file as read_idx.
+
+    Spark may read a file in several blocks and in any order, so lines are numbered inside
+    each block and blocks are put in order by where they start in the file.
+    """
     rows = manifest.select("sample", "path1", "path2").collect()
     paths = [p for r in rows for p in (r.path1, r.path2) if p]
     files = spark.createDataFrame(
         [(r.sample, m, p) for r in rows for m, p in ((1, r.path1), (2, r.path2)) if p],
         "sample string, mate int, path string")
-    lines = spark.read.text(paths).withColumn("file", F.input_file_name()) \
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block")) \
         .withColumn("_id", F.monotonically_increasing_id())
-    first = lines.groupBy("file").agg(F.min("_id").alias("_first"))
-    n = lines.join(F.broadcast(first), "file").withColumn("_line", F.col("_id") - F.col("_first"))
+    blocks = lines.groupBy("file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("file").orderBy("_block")) - F.col("_n")
+    blocks = blocks.select("file", "_block", (before - F.col("_first")).alias("_shift"))
+    n = lines.join(blocks, ["file", "_block"]).withColumn("_line", F.col("_id") + F.col("_shift"))
     recs = n.groupBy("file", (F.col("_line") / 4).cast("long").alias("read_idx")).agg(
         *[F.max(F.when(F.col("_line") % 4 == i, F.col("value"))).alias(c)
           for i, c in ((0, "header"), (1, "seq"), (3, "qual"))])
-    files = files.withColumn("_name", F.regexp_extract("path", r"([^/]+)$", 1))
-    recs = recs.withColumn("_name", F.regexp_extract("file", r"([^/]+)$", 1))
-    return recs.join(F.broadcast(files), "_name").select(
+    files = files.withColumn("_name", _plain_path(F.col("path")))
+    recs = recs.withColumn("_name", _plain_path(F.try_url_decode(F.regexp_replace("file", r"\+", "%2B"))))
+    return recs.join(files, "_name").select(
         "sample", F.lit(batch).alias("batch"), "mate", "read_idx",
         F.substring("header", 2, 1 << 30).alias("name"), "seq", "qual")
 
@@ -187,7 +200,7 @@ def read_vcf(spark: SparkSession, paths, batch: str):
     sample names of each file's #CHROM line (a small per-file table, broadcast)."""
     lines = _vcf_lines(spark, paths)
     head = lines.where(F.col("value").startswith("#CHROM")).select(
-        "file", F.slice(F.split("value", "\t"), 10, 1 << 20).alias("names"))
+        "file", F.slice(F.split("value", "\t"), F.lit(10), F.size(F.split("value", "\t"))).alias("names"))
     data = lines.where(~F.col("value").startswith("#")).select("file", F.split("value", "\t").alias("f"))
     sites = data.select(
         F.get("f", 0).alias("contig"), F.get("f", 1).cast("long").alias("pos"), F.lit(batch).alias("batch"),
@@ -198,7 +211,7 @@ def read_vcf(spark: SparkSession, paths, batch: str):
     joined = sites.join(F.broadcast(head), "file")
     fmt = F.split(F.get("f", 8), ":")
     calls = joined.select("contig", "pos", "batch", "ref", "alts", fmt.alias("fmt"),
-                          F.posexplode(F.slice("f", 10, 1 << 20)).alias("i", "v"), "names")
+                          F.posexplode(F.slice("f", F.lit(10), F.size("f"))).alias("i", "v"), "names")
     vals = F.map_from_arrays("fmt", F.split("v", ":"))
     gt = vals["GT"]
     g = A.parse_gt(gt)

@@ -137,4 +137,4 @@ def incremental_gvcf_store(spark: SparkSession, folder: str, store: str,
          .partitionBy("batch", "sample")
          .option("checkpointLocation", f"{store}/_checkpoint").start(f"{store}/records"))
     _run(q)
-    return spark.read.parquet(f"{store}/records").select(*STORE_COLUMNS)
+    return spark.read.schema(src.schema).parquet(f"{store}/records").select(*STORE_COLUMNS)
