@@ -12,7 +12,6 @@ forms share evidence.  Texts are scored whole.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.llm.training import fit_logistic, is_held_out, labelled_sample
+from strandline.session import stage_table
 
 WORD = re.compile(r"[^\W_]+")
 STEMS = (4, 5)
@@ -77,32 +77,15 @@ class ChainModel:
         return out
 
 
-def fit_chain(texts: list[set[str]], targets: np.ndarray, folds: int = 3, max_features: int = 4000,
-              min_texts: int = 3, min_surprise: float = 3.0) -> ChainModel:
-    """Fit the chain on the words of each text and one 0/1 column per category.
+def fit_chain(features: list[str], known: list[list[int]], targets: np.ndarray, folds: int = 3) -> ChainModel:
+    """Fit the chain on the features of each text, as indexes, and one 0/1 column per category.
 
-    A feature stays if it is in ``min_texts`` texts at least and its count in some category
-    is ``min_surprise`` deviations off what chance gives; of more than ``max_features`` the
-    most telling stay.  The threshold on the last category is the one with the
-    best F1 on out-of-fold predictions.
+    The threshold on the last category is the one with the best F1 on out-of-fold predictions.
     """
-    described = [{f for w in words for f in word_features(w)} for words in texts]
-    total: Counter[str] = Counter()
-    inside: list[Counter[str]] = [Counter() for _ in range(targets.shape[1])]
-    for own, marks in zip(described, targets):
-        total.update(own)
-        for k in np.flatnonzero(marks):
-            inside[k].update(own)
-    names = sorted(f for f, n in total.items() if n >= min_texts)
-    seen = np.array([[total[f], *(c[f] for c in inside)] for f in names], float).reshape(len(names), 1 + len(inside))
-    expected = seen[:, :1] * targets.mean(axis=0)
-    surprise = (np.abs(seen[:, 1:] - expected) / np.sqrt(expected + 0.1)).max(axis=1, initial=0)
-    kept = [names[i] for i in sorted(np.argsort(-surprise, kind="stable")[:max_features])
-            if surprise[i] >= min_surprise]
-    index = {f: i for i, f in enumerate(kept)}
-    pairs = [(row, index[f]) for row, own in enumerate(described) for f in sorted(own) if f in index]
-    rows, cols = np.array(pairs, np.int64).reshape(-1, 2).T
-    n, width, chain = len(texts), len(kept), targets.shape[1]
+    counts = np.array([len(k) for k in known], np.int64)
+    rows = np.repeat(np.arange(len(known)), counts)
+    cols = np.array([f for k in known for f in k], np.int64)
+    n, width, chain = len(known), len(features), targets.shape[1]
     fold = np.arange(n) % folds
     guessed = np.zeros((n, chain))
     weights, links, constants = np.zeros((width, chain)), [], np.zeros(chain)
@@ -129,38 +112,56 @@ def fit_chain(texts: list[set[str]], targets: np.ndarray, folds: int = 3, max_fe
     best = int(np.argmax(f1))
     edge = guessed[order, -1]
     threshold = float(np.clip((edge[best] + edge[min(best + 1, n - 1)]) / 2, 0.05, 0.95))
-    return ChainModel(index, weights, links, constants, threshold)
+    return ChainModel({f: i for i, f in enumerate(features)}, weights, links, constants, threshold)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> ChainModel | None:
+def telling_features(texts: DataFrame, max_features: int, min_texts: int, min_surprise: float) -> list[str]:
+    """Features whose count in some category is far off what chance gives, the most telling first.
+
+    ``texts`` has an array of distinct ``features`` and a 0/1 column per category.
+    """
+    shares = texts.agg(*(F.avg(c).alias(c) for c in CATEGORIES)).first()
+    counts = (texts.select(F.explode("features").alias("feature"), *CATEGORIES)
+              .groupBy("feature").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in CATEGORIES))
+              .where(F.col("n") >= min_texts))
+    surprise = F.greatest(*(F.abs(F.col(c) - F.col("n") * shares[c]) / F.sqrt(F.col("n") * shares[c] + 0.1)
+                            for c in CATEGORIES))
+    rows = (counts.select("feature", surprise.alias("surprise")).where(F.col("surprise") >= min_surprise)
+            .orderBy(F.desc("surprise"), "feature").limit(max_features).collect())
+    return [r.feature for r in rows]
+
+
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_features: int = 4000,
+          min_texts: int = 3, min_surprise: float = 3.0) -> ChainModel | None:
     """Fit the chain on at most ``max_rows`` labelled documents; None if there are none.
 
     The labels say whether a text is toxic and whether it is of good quality; toxic junk,
-    toxic prose and toxic at all are the categories.  Executors reduce texts to word sets.
+    toxic prose and toxic at all are the categories.  Spark reduces texts to features and
+    picks at most ``max_features`` of them; only these reach the driver.
     """
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [" ".join(sorted(text_words(t))) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("quality"), batch.column("toxic"), pa.array(found, pa.string())],
-                ["quality", "toxic", "words"])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                found = [sorted({f for w in text_words(t) for f in word_features(w)}) for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("quality"), part.column("toxic"), pa.array(found, pa.list_(pa.string()))],
+                    ["quality", "toxic", "features"])
 
     sample = labelled_sample(docs, labels, ["quality", "toxic"], max_rows)
-    rows = sample.mapInArrow(words, "quality int, toxic int, words string").collect()
+    texts = stage_table(
+        sample.mapInArrow(describe, "quality int, toxic int, features array<string>")
+        .select("features", (F.col("toxic") * (1 - F.col("quality"))).alias("toxic_spam"),
+                (F.col("toxic") * F.col("quality")).alias("toxic_prose"), "toxic"), "toxicity-sample")
+    features = telling_features(texts, max_features, min_texts, min_surprise)
+    index = {f: i for i, f in enumerate(features)}
+    # The order is a repeatable shuffle, so that folds hold like texts.
+    rows = (texts.withColumn("known", F.array_intersect("features", F.lit(features).cast("array<string>")))
+            .orderBy(F.xxhash64("features"), *CATEGORIES).select("known", *CATEGORIES).collect())
     if not rows:
         return None
-    rows.sort(key=lambda r: (hash_order(r.words), r.toxic, r.quality))
-    toxic = np.array([r.toxic for r in rows], float)
-    quality = np.array([r.quality for r in rows], float)
-    return fit_chain([set(r.words.split()) for r in rows],
-                     np.column_stack([toxic * (1 - quality), toxic * quality, toxic]))
-
-
-def hash_order(text: str) -> bytes:
-    """A repeatable shuffle, so that folds hold like texts."""
-    import hashlib
-
-    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
+    return fit_chain(features, [[index[f] for f in r.known] for r in rows],
+                     np.array([[r[c] for c in CATEGORIES] for r in rows], float))
 
 
 def add_toxicity(docs: DataFrame, model: ChainModel | None, column: str = "toxicity") -> DataFrame:
