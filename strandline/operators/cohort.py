@@ -83,15 +83,6 @@ def unknown_wanted_contigs(index: DataFrame, wanted: DataFrame) -> DataFrame:
     return listed_names(wanted).join(index.select("contig"), "contig", "left_anti")
 
 
-def contig_windows(contigs: DataFrame, window: int = DENSITY_WINDOW) -> DataFrame:
-    """Every window of every contig: window, window_start, window_end (last one clipped)."""
-    return (contigs.select("contig", "contig_idx", "length",
-                           F.explode(windows_of(F.col("length"), window)).alias("window"))
-            .withColumn("window_start", F.col("window").cast("long") * window + 1)
-            .withColumn("window_end", F.least((F.col("window").cast("long") + 1) * window,
-                                              F.col("length"))))
-
-
 def snp_density(sites: DataFrame, contigs: DataFrame, window: int = DENSITY_WINDOW) -> DataFrame:
     """SNP-set records per batch, contig and window, empty windows included."""
     snps = snp_set(sites)

@@ -170,9 +170,9 @@ def judged_pairs(reads: DataFrame) -> DataFrame:
             .withColumn("verdict", pair_verdict(F.col("verdict1"), F.col("verdict2"))))
 
 
-def filter_pairs(reads: DataFrame) -> DataFrame:
+def pairs_per_verdict(judged: DataFrame) -> DataFrame:
     """Pairs and reads per sample and pair verdict."""
-    return (judged_pairs(reads).groupBy("batch", "sample", "verdict")
+    return (judged.groupBy("batch", "sample", "verdict")
             .agg(F.count(F.lit(1)).alias("pairs"))
             .withColumn("reads", F.col("pairs") * 2))
 

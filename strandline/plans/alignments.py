@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.functions import cigar as C
 from strandline.operators import aligner as AL
 from strandline.operators import alignment_stats as S
 from strandline.operators import alignments as A
@@ -12,7 +13,7 @@ from strandline.operators import genome as G
 from strandline.operators import pileup as P
 from strandline.operators import seeding as SD
 from strandline.operators.manifest import resolve_sample_manifest as resolve_manifest
-from strandline.session import stage_table
+from strandline.session import land_checked, land_table, scratch_dir, stage_table
 from strandline.sources import tables as T
 
 # Region served by the alignment region lookup.
@@ -33,15 +34,26 @@ def sort_alignments(spark: SparkSession, root: str) -> DataFrame:
     return A.sort_alignments(_aln(spark, root), T.contig_index(spark, root))
 
 
+def mark_duplicates_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    marked = A.mark_duplicates(_aln(spark, root)).withColumn("input_flag", F.col("flag"))
+    landed = land_table(A.with_duplicate_flags(marked), out, "batch", "sample")
+    return landed.select("batch", "sample", "qname", F.col("input_flag").alias("flag"),
+                         C.has_flag(C.FLAG_DUPLICATE).alias("duplicate"))
+
+
 def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Duplicate verdict of every record."""
-    return A.mark_duplicates(_aln(spark, root)).select("batch", "sample", "qname", "flag", "duplicate")
+    """Duplicate verdict of every record; writes the alignments with their duplicate bit set accordingly."""
+    return mark_duplicates_to(spark, root, scratch_dir(spark, "marked-alignments"))
 
 
 def ingest_alignments(spark: SparkSession, root: str) -> DataFrame:
-    """Valid distinct records with their reference end."""
-    ing = A.ingest_alignments(_aln(spark, root), T.contig_index(spark, root))
-    return ing.where(F.col("reason").isNull()).select(
+    """Valid distinct records with their reference end, landed by batch and sample; the others are quarantined."""
+    return ingest_alignments_to(spark, root, scratch_dir(spark, "alignment-records"))
+
+
+def ingest_alignments_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    landed = land_checked(A.ingest_alignments(_aln(spark, root), T.contig_index(spark, root)), out)
+    return landed.where("status = 'accepted'").select(
         "batch", "sample", "qname", "flag", "contig", "pos", "end", "mapq", "cigar", "is_primary")
 
 

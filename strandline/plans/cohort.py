@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandline.operators import cohort as C
 from strandline.operators import variant_stats as V
+from strandline.plans.release import release_cohort
+from strandline.session import land_table, scratch_dir
 from strandline.sources import tables as T
 
 # Region served by the region lookups of the cohort calls.
@@ -35,9 +37,15 @@ def indel_set(spark: SparkSession, root: str) -> DataFrame:
     return C.indel_set(_sites(spark, root))
 
 
+def load_contigs_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    index, wanted = T.contig_index(spark, root), T.contig_wanted(spark, root)
+    C.unknown_wanted_contigs(index, wanted).write.parquet(f"{out}/unknown_wanted")
+    return land_table(C.load_contigs(index, wanted), f"{out}/contigs")
+
+
 def load_contigs(spark: SparkSession, root: str) -> DataFrame:
-    """Typed contig table with the wanted-list flag."""
-    return C.load_contigs(T.contig_index(spark, root), T.contig_wanted(spark, root))
+    """Typed contig table with the wanted-list flag; wanted names outside the index are written beside it."""
+    return load_contigs_to(spark, root, scratch_dir(spark, "contigs"))
 
 
 def _density(spark, root):
@@ -133,6 +141,14 @@ def site_depth_histogram(spark: SparkSession, root: str) -> DataFrame:
     return V.site_depth_histogram(_sites(spark, root))
 
 
+def cohort_variant_release_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return release_cohort(_sites(spark, root), _calls(spark, root), T.contig_index(spark, root),
+                          T.contig_wanted(spark, root), out)
+
+
 def cohort_variant_release(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch, set and record: tags before repair and the number of repaired calls."""
-    return V.release_records(_sites(spark, root), _calls(spark, root))
+    """Per batch, set and record: tags before repair and the number of repaired calls.
+
+    Writes the whole release: variant files, density tables, listed contigs and statistics.
+    """
+    return cohort_variant_release_to(spark, root, scratch_dir(spark, "cohort-release"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strandline.operators import read_qc as Q
 from strandline.operators.manifest import resolve_sample_manifest as resolve_manifest
+from strandline.session import land_checked, land_table, scratch_dir
 from strandline.sources import tables as T
 
 
@@ -14,9 +15,18 @@ def _reads(spark, root):
     return T.fastq_reads(spark, root)
 
 
+def pair_mates_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    status = land_table(Q.pair_mates(_reads(spark, root)), f"{out}/status")
+    Q.pairing_errors(status).write.parquet(f"{out}/errors")
+    return status
+
+
 def pair_mates(spark: SparkSession, root: str) -> DataFrame:
-    """Pairing status of every read index: paired, orphan or conflicting."""
-    return Q.pair_mates(_reads(spark, root))
+    """Pairing status of every read index: paired, orphan or conflicting.
+
+    Writes the status table, and beside it the samples with any orphan, conflict or name mismatch.
+    """
+    return pair_mates_to(spark, root, scratch_dir(spark, "mate-pairing"))
 
 
 def trim_polyg(spark: SparkSession, root: str) -> DataFrame:
@@ -29,9 +39,17 @@ def classify_reads(spark: SparkSession, root: str) -> DataFrame:
     return Q.classify_reads(_reads(spark, root))
 
 
+def filter_pairs_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    judged = Q.judged_pairs(_reads(spark, root)).drop("verdict1", "verdict2")
+    return Q.pairs_per_verdict(land_table(judged, out, "verdict", "batch", "sample"))
+
+
 def filter_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs kept and removed per sample and reason."""
-    return Q.filter_pairs(_reads(spark, root))
+    """Pairs kept and removed per sample and reason.
+
+    Writes the pairs by verdict, batch and sample; verdict=pass is the clean read table.
+    """
+    return filter_pairs_to(spark, root, scratch_dir(spark, "filtered-pairs"))
 
 
 def read_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -59,9 +77,13 @@ def approx_duplication_rate(spark: SparkSession, root: str) -> DataFrame:
     return Q.approx_duplication_rate(_reads(spark, root)).drop("dup_rate")
 
 
+def ingest_fastq_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return Q.valid_records(land_checked(Q.ingest_fastq(_reads(spark, root)), out).where("status = 'accepted'"))
+
+
 def ingest_fastq(spark: SparkSession, root: str) -> DataFrame:
-    """Valid distinct FASTQ records with core names."""
-    return Q.valid_records(Q.ingest_fastq(_reads(spark, root)))
+    """Valid distinct FASTQ records with core names, landed by batch and sample; the others are quarantined."""
+    return ingest_fastq_to(spark, root, scratch_dir(spark, "fastq-records"))
 
 
 def trim_adapters(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -60,13 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint location for tables a job writes between stages."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A path not yet in use under the checkpoint location, for tables that a job writes."""
+    return f"{ensure_checkpoint_dir(spark).removeprefix('file:').rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def stage_table(df, name: str):
@@ -77,5 +73,28 @@ def stage_table(df, name: str):
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def land_table(df, path: str, *partitions: str):
+    """Write ``df`` as Parquet under the new folder ``path``, and return the table read back from it.
+
+    With ``partitions``, rows of one partition meet in few files: a rebalancing shuffle joins small
+    partitions and splits large ones. Partition values keep their types, so sample "007" stays text.
+    """
+    if partitions:
+        df.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(path)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def land_checked(df, path: str):
+    """Land records of batches and samples apart by their ``reason``: accepted (null) or quarantined.
+
+    One pass writes both, under status=accepted and status=quarantined; the whole table is returned
+    with its ``status``, and a filter on that reads only the folders it needs.
+    """
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    return land_table(df.withColumn("status", status), path, "status", "batch", "sample")

@@ -22,7 +22,7 @@ def write_sorted_alignments(aligned: DataFrame, contigs: DataFrame, root: str,
     ordered = (keyed.repartitionByRange(n, "batch", "sample", "ord_idx", "ord_pos")
                .sortWithinPartitions("batch", "sample", "ord_idx", "ord_pos"))
     cols = [c for c in aligned.columns] + ["ord_idx", "ord_pos"]
-    ordered.select(*cols).write.mode("overwrite").partitionBy("batch", "sample").parquet(root)
+    ordered.select(*cols).write.partitionBy("batch", "sample").parquet(root)
 
 
 def read_sorted_alignments(spark: SparkSession, root: str) -> DataFrame:

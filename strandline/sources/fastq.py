@@ -22,7 +22,7 @@ def write_fastq(pairs: DataFrame, root: str, partitions: int | None = None) -> N
              .select("batch", "sample", "mate",
                      F.concat_ws("\n", F.concat(F.lit("@"), "name"), "seq", F.lit("+"), "qual")
                      .alias("value")))
-    (lines.write.mode("overwrite").option("compression", "gzip")
+    (lines.write.option("compression", "gzip")
      .partitionBy("batch", "sample", "mate").text(root))
 
 

@@ -79,6 +79,11 @@ def aligned_reads(spark, root):
     return load(spark, root, "aligned_reads")
 
 
+def deep_alignments(spark, root):
+    """Alignments of a few deeply sequenced samples, in the columns of aligned_reads."""
+    return spark.read.schema(SCHEMAS["aligned_reads"]).parquet(table_path(root, "deep_alignments"))
+
+
 def gvcf_records(spark, root):
     return load(spark, root, "gvcf_records")
 

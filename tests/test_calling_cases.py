@@ -94,14 +94,14 @@ def test_revision_uses_cohort_frequency(spark):
 def test_release_writer_skips_finished_stages(spark, odd):
     import os
     import tempfile
-    from strandline.plans.runs import release_cohort
+    from strandline.plans.release import write_release
     from strandline.sources import tables as T
     out = tempfile.mkdtemp(prefix="strandline-release-")
     args = (T.cohort_sites(spark, odd), T.cohort_calls(spark, odd), T.contig_index(spark, odd),
             T.contig_wanted(spark, odd))
-    paths = release_cohort(spark, *args, out)
+    paths = write_release(*args, out)
     stamp = {k: os.path.getmtime(os.path.join(p, "_SUCCESS")) for k, p in paths.items()}
-    again = release_cohort(spark, *args, out)
+    again = write_release(*args, out)
     assert {k: os.path.getmtime(os.path.join(p, "_SUCCESS")) for k, p in again.items()} == stamp
     assert spark.read.parquet(paths["density"]).count() > 0
 

@@ -17,12 +17,17 @@ def fresh():
     return tempfile.mkdtemp(prefix="strandline-test-")
 
 
+def unused():
+    """A path in a new folder that nothing exists at yet."""
+    return os.path.join(fresh(), "out")
+
+
 def test_write_clean_fastq_report(spark, odd):
-    assert_same(P.write_clean_fastq_to(spark, odd, fresh()), Q.WRITE_CLEAN_FASTQ, odd)
+    assert_same(P.write_clean_fastq_to(spark, odd, unused()), Q.WRITE_CLEAN_FASTQ, odd)
 
 
 def test_fastq_round_trip_keeps_pairs_in_order(spark, odd):
-    out = fresh()
+    out = unused()
     P.write_clean_fastq_to(spark, odd, out)
     back = fastq.read_fastq(spark, out)
     m1 = back.where("mate = 1").select("batch", "sample", F.regexp_extract("file", r"(part-\d+)", 1).alias("part"),
@@ -49,7 +54,7 @@ def test_fastq_round_trip_keeps_pairs_in_order(spark, odd):
 
 
 def test_write_sorted_alignments_report_and_order(spark, odd):
-    out = fresh()
+    out = unused()
     assert_same(P.write_sorted_alignments_to(spark, odd, out), Q.WRITE_SORTED_ALIGNMENTS, odd)
     for batch_dir in os.listdir(out):
         if not batch_dir.startswith("batch="):
@@ -65,7 +70,7 @@ def test_write_sorted_alignments_report_and_order(spark, odd):
 
 
 def test_write_variant_sets_report_and_files(spark, odd):
-    out = fresh()
+    out = unused()
     assert_same(P.write_variant_sets_to(spark, odd, out), Q.WRITE_VARIANT_SETS, odd)
     lines = vcf.read_variant_lines(spark, out)
     per_file = lines.groupBy("file").agg(

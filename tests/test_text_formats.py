@@ -71,7 +71,7 @@ def test_manifest_and_fastq_files(spark):
 
 
 def test_vcf_written_sets_read_back(spark, odd):
-    out = fresh()
+    out = f"{fresh()}/out"
     PS.write_variant_sets_to(spark, odd, out)
     parts = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.endswith(".gz")]
     snp_parts = [p for p in parts if "set=snp" in p]
@@ -112,7 +112,7 @@ def test_sam_text_round_trip(spark, odd):
 
 def test_gvcf_text_round_trip(spark, odd):
     from strandline.sources import vcf
-    out = fresh()
+    out = f"{fresh()}/out"
     g = T.gvcf_records(spark, odd).dropDuplicates()
     vcf.write_gvcf(g, T.contig_index(spark, odd), out)
     parts = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.endswith(".gz")]
