@@ -16,8 +16,8 @@ def finished_attempt(spark: SparkSession, stage: str) -> str | None:
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{stage}/attempt-*/_SUCCESS")
     files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = sorted(str(f.getPath().getParent()) for f in files.globStatus(pattern) or [])
-    return found[0] if found else None
+    found = sorted(f.getPath().getParent().getName() for f in files.globStatus(pattern) or [])
+    return f"{stage}/{found[0]}" if found else None
 
 
 def release_stages(sites: DataFrame, calls: DataFrame, contigs: DataFrame, wanted: DataFrame) -> dict:
