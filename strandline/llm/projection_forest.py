@@ -1,10 +1,13 @@
 """Approximate nearest neighbours by cosine with a forest of random-projection trees.
 
 Trees are fitted on a bounded sample; every vector is then filed under one leaf per tree.
-A query walks all trees through one priority queue, so it opens the leaves on its own
-side first and then those behind the hyperplanes it is nearest to, in whichever tree.
-All vectors in the opened leaves are candidates and are ranked by their exact cosine in
-double precision.
+A query opens the leaves on its own side first and then those behind the hyperplanes it
+is nearest to, in whichever tree.  All vectors in the opened leaves are candidates and are
+ranked by their exact cosine in double precision.
+
+How many leaves that takes depends on the table.  So the true neighbours of some queries
+are first looked up among all vectors, and all queries open as many leaves as would have
+found the wanted share of these.
 
 Equal vectors are one entry that names its smallest ids, as many as a result can hold, so
 copies neither fill leaves nor displace each other.
@@ -12,7 +15,6 @@ copies neither fill leaves nor displace each other.
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,21 +44,16 @@ class Forest:
             out[:, tree] = node - (2 ** self.depth - 1)
         return out
 
-    def search(self, vector: np.ndarray, leaves: int) -> list[tuple[int, int]]:
-        """The first ``leaves`` leaves, over all trees, in order of the nearest border crossed."""
-        inner = 2 ** self.depth - 1
-        queue = [(0.0, tree, 0) for tree in range(len(self.normals))]
-        found = []
-        while queue and len(found) < leaves:
-            crossed, tree, node = heapq.heappop(queue)
-            while node < inner:
-                margin = float(self.normals[tree, node] @ vector - self.thresholds[tree, node])
-                near = 2 * node + 1 + (margin > 0)
-                far = 4 * node + 3 - near
-                heapq.heappush(queue, (max(crossed, abs(margin)), tree, far))
-                node = near
-            found.append((tree, node - inner))
-        return found
+    def order(self, vectors: np.ndarray) -> np.ndarray:
+        """All leaves, numbered through from tree to tree, in the order in which each vector opens them."""
+        flat = self.normals.reshape(-1, self.normals.shape[2])
+        margins = (vectors @ flat.T).reshape(len(vectors), *self.thresholds.shape) - self.thresholds
+        crossed = np.zeros((len(vectors), len(self.normals), 1))
+        for level in range(self.depth):
+            at = margins[:, :, 2 ** level - 1:2 ** (level + 1) - 1]
+            behind = np.stack([np.maximum(at, 0), np.maximum(-at, 0)], axis=-1) ** 2
+            crossed = (crossed[..., None] + behind).reshape(len(vectors), len(self.normals), -1)
+        return np.argsort(crossed.reshape(len(vectors), -1), axis=1, kind="stable")
 
 
 def fit_forest(sample: np.ndarray, trees: int, depth: int, seed: int = 7) -> Forest:
@@ -98,8 +95,57 @@ def usable(vectors: DataFrame) -> DataFrame:
                    & F.exists(value, lambda x: x != 0)))
 
 
+def _hits(stored, asked, k: int):
+    """The ``k`` best ids among the stored entries for each asked vector, and the row that each is from."""
+    import pandas as pd
+
+    columns = ["query_id", "vec_id", "score", "row"]
+    if not len(stored) or not len(asked):
+        return pd.DataFrame({c: [] for c in columns})
+    values, wanted = _matrix(stored["embedding"]), _matrix(asked["embedding"])
+    sizes = np.sqrt((values * values).sum(axis=1))
+    rough = _unit(wanted) @ (values / sizes[:, None]).T
+    out = []
+    for query_id, vector, near in zip(asked["query_id"], wanted, rough):
+        # The query's own entry may be among them, so one more than k; equal scores all stay in.
+        least = np.partition(near, -(k + 1))[-(k + 1)] if len(near) > k else -np.inf
+        at = np.flatnonzero(near >= least - 1e-12)
+        exact = (values[at] * vector).sum(axis=1) / (sizes[at] * np.sqrt((vector * vector).sum()))
+        hits = sorted((-s, i, row) for s, row in zip(exact, at) for i in stored["ids"].iloc[row] if i != query_id)
+        out += [(query_id, i, -s, row) for s, i, row in hits[:k]]
+    return pd.DataFrame(out, columns=columns)
+
+
+def leaves_needed(entries: DataFrame, queries: DataFrame, forest, k: int, recall: float, probes: int) -> int:
+    """Leaves to open for ``recall`` of the true neighbours of ``probes`` queries, picked by hash."""
+    import pandas as pd
+
+    picked = queries.orderBy(F.xxhash64("query_id", "embedding")).limit(probes).collect()
+    vectors = {r.query_id: r.embedding for r in picked}
+    asked = pd.DataFrame({"query_id": list(vectors), "embedding": [np.array(v) for v in vectors.values()]})
+
+    def scan(frames):
+        for pdf in frames:
+            hits = _hits(pdf, asked, k)
+            if len(hits):
+                found = _matrix(pdf["embedding"].iloc[hits.pop("row")])
+                yield hits.assign(leaves=list(forest.value.leaves_of(_unit(found))))
+
+    best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    true = (entries.mapInPandas(scan, "query_id long, vec_id long, score double, leaves array<long>")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "leaves").collect())
+    trees = np.arange(len(forest.value.normals)) * 2 ** forest.value.depth
+    opened = {}
+    for query_id, vector in vectors.items():
+        order = forest.value.order(_unit(np.array([vector], np.float64)))[0]
+        opened[query_id] = np.argsort(order) + 1
+    needed = sorted(opened[r.query_id][trees + np.array(r.leaves)].min() for r in true)
+    return int(needed[int(np.ceil(recall * len(needed))) - 1]) if needed else 0
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12, leaf_size: int = 256,
-            search_leaves: int = 96, sample_rows: int = 32_768, block_rows: int = 8_192) -> DataFrame:
+            search_leaves: int = 96, sample_rows: int = 32_768, block_rows: int = 8_192,
+            recall: float = 0.95, probes: int = 256) -> DataFrame:
     """The ``k`` nearest vectors found for each query, never itself: query_id, rank, vec_id, score.
 
     Ties go to the smaller id.  Vectors that are null, zero or hold null or non-finite
@@ -107,6 +153,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12,
     its vectors differ, each is searched.  The trees are fitted on at most ``sample_rows``
     vectors, picked by hash, and have at least eight of these in a leaf; every vector is
     indexed.  A leaf with more than ``block_rows`` vectors is searched in several tasks.
+
+    Each query opens ``search_leaves`` leaves, or more where ``probes`` of the queries need more
+    to find the share ``recall`` of their true neighbours.  If that is as many as one tree has,
+    all leaves of one tree are opened instead, which hold every vector once.
     """
     order = W.partitionBy("embedding").orderBy("vec_id")
     entries = stage_table(
@@ -121,6 +171,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12,
     sample = _unit(np.array([r.embedding for r in picked], np.float64))
     depth = max(0, int(np.log2(max(1, min(count / leaf_size, len(sample) / 8)))))
     forest = spark.sparkContext.broadcast(fit_forest(sample, trees, depth))
+    wanted = usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
+    opened = leaves_needed(entries, wanted, forest, k, recall, probes)
+    if opened > search_leaves and opened >= 2 ** depth:
+        whole = forest.value
+        forest = spark.sparkContext.broadcast(Forest(whole.normals[:1], whole.thresholds[:1], depth))
+    opened = max(opened, search_leaves)
     blocks = max(1, int(count / 2 ** depth // block_rows) + 1)
 
     def file(frames):
@@ -135,32 +191,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12,
         import pandas as pd
 
         for pdf in frames:
-            rows = [(i, v, tree, leaf) for i, v in zip(pdf["query_id"], pdf["embedding"])
-                    for tree, leaf in forest.value.search(_unit(np.asarray([v], np.float64))[0], search_leaves)]
-            yield pd.DataFrame(rows, columns=["query_id", "embedding", "tree", "leaf"])
+            for at in range(0, len(pdf), 32):
+                part = pdf.iloc[at:at + 32]
+                order = forest.value.order(_unit(_matrix(part["embedding"])))[:, :opened]
+                tree, leaf = np.divmod(order.ravel(), 2 ** depth)
+                yield pd.DataFrame({"query_id": np.repeat(part["query_id"].to_numpy(), order.shape[1]),
+                                    "embedding": part["embedding"].repeat(order.shape[1]).to_numpy(),
+                                    "tree": tree, "leaf": leaf})
 
     def rank(key, stored, asked):
-        import pandas as pd
-
-        if not len(stored) or not len(asked):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        values, wanted = _matrix(stored["embedding"]), _matrix(asked["embedding"])
-        sizes = np.sqrt((values * values).sum(axis=1))
-        rough = _unit(wanted) @ (values / sizes[:, None]).T
-        out = []
-        for query_id, vector, near in zip(asked["query_id"], wanted, rough):
-            # The query's own entry may be among them, so one more than k; equal scores all stay in.
-            least = np.partition(near, -(k + 1))[-(k + 1)] if len(near) > k else -np.inf
-            at = np.flatnonzero(near >= least - 1e-12)
-            exact = (values[at] * vector).sum(axis=1) / (sizes[at] * np.sqrt((vector * vector).sum()))
-            hits = sorted((-s, i) for s, row in zip(exact, at) for i in stored["ids"].iloc[row] if i != query_id)
-            out += [(query_id, i, -s) for s, i in hits[:k]]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+        return _hits(stored, asked, k).drop(columns="row")
 
     stored = (entries.mapInPandas(file, "embedding array<double>, ids array<long>, tree int, leaf long")
               .withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks))))
-    asked = (usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
-             .mapInPandas(walk, "query_id long, embedding array<double>, tree int, leaf long")
+    asked = (wanted.mapInPandas(walk, "query_id long, embedding array<double>, tree int, leaf long")
              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
     keys = ["tree", "leaf", "block"]
     hits = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(rank, result)

@@ -1,6 +1,7 @@
 """Neighbours found through the forest, against all pairs of small made-up vectors."""
 
 import numpy as np
+import pytest
 
 from strandline.llm.projection_forest import nearest
 
@@ -31,6 +32,20 @@ def test_recall_ties_and_unusable_vectors(spark):
     assert hits / 150 >= 0.9 and set(found.query_id) == set(range(0, 1500, 50))
 
 
+@pytest.mark.parametrize("width", [6, 24])
+def test_recall_holds_where_the_first_leaves_are_a_small_share(spark, width):
+    x = np.random.default_rng(5).normal(size=(4000, width))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA.replace("float", "double"))
+    found = nearest(table, table.where("vec_id % 40 = 0"), trees=4, leaf_size=16, search_leaves=4).toPandas()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, 4000, 40):
+        cosine = unit @ unit[q]
+        cosine[q] = -2
+        hits += len(set(np.argsort(-cosine)[:5]) & set(found.vec_id[found.query_id == q]))
+    assert hits / 500 >= 0.9
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [1.0, 1.0], 0)], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest(table, table.where("vec_id = 0")).collect()] == [(0, 1)]
