@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandline.operators import cohort as C
 from strandline.operators import variant_stats as V
+from strandline.operators.normal_form import normalized_alleles
 from strandline.plans.release import release_cohort
 from strandline.session import land_table, scratch_dir
 from strandline.sources import tables as T
@@ -37,6 +38,11 @@ def indel_set(spark: SparkSession, root: str) -> DataFrame:
     return C.indel_set(_sites(spark, root))
 
 
+def normalize_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every ALT of every cohort record in its shortest leftmost spelling."""
+    return normalized_alleles(_sites(spark, root), T.genome_tiles(spark, root))
+
+
 def load_contigs_to(spark: SparkSession, root: str, out: str) -> DataFrame:
     index, wanted = T.contig_index(spark, root), T.contig_wanted(spark, root)
     C.unknown_wanted_contigs(index, wanted).write.parquet(f"{out}/unknown_wanted")

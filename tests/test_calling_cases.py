@@ -107,7 +107,7 @@ def test_release_writer_skips_finished_stages(spark, odd):
 
 
 def test_haplotype_likelihoods_favour_the_carried_allele(spark):
-    from strandline.operators import haplotypes
+    from strandline.operators import haplotypes, indels
     genome = "ACGTTGCAAC" * 20
     tiles = spark.createDataFrame([("chr1", 1, genome)], "contig string, start long, seq string")
     contigs = spark.createDataFrame([("chr1", 0, len(genome))], "contig string, contig_idx int, length long")
@@ -122,7 +122,7 @@ def test_haplotype_likelihoods_favour_the_carried_allele(spark):
         reads.append(("S1", "B1", f"r{i}", 99, "chr1", start, 60, "60M", "chr1", start + 100, 160,
                       "".join(seq), "I" * 60, 0, None, None, None, None, None))
     aln = spark.createDataFrame(reads, SCHEMAS["aligned_reads"])
-    rows = haplotypes.haplotype_likelihoods(aln, P.pileup(aln, tiles), contigs).collect()
+    rows = haplotypes.haplotype_likelihoods(aln, P.pileup(aln, tiles), indels.gap_alleles(aln, tiles), contigs, tiles).collect()
     assert len(rows) == 12 and {r.alt for r in rows} == {alt}
     for r in rows:
         carries = int(r.qname[1:]) % 2 == 0
