@@ -9,6 +9,7 @@ back to the records on the record key.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -202,44 +203,38 @@ def fill_tags(sites: DataFrame, calls: DataFrame) -> DataFrame:
         F.coalesce("hemi", F.lit(0)).cast("int").alias("ac_hemi"))
 
 
-def _ln_factorial(x):
-    """ln(x!) for integer x >= 0: exact up to 20, Stirling series beyond (error < 1e-15)."""
-    xd = x.cast("double")
-    stirling = (xd * F.log(xd) - xd + 0.5 * F.log(2.0 * 3.141592653589793 * xd)
-                + 1.0 / (12.0 * xd) - 1.0 / (360.0 * F.pow(xd, 3)) + 1.0 / (1260.0 * F.pow(xd, 5))
-                - 1.0 / (1680.0 * F.pow(xd, 7)))
-    return F.when(x <= 20, F.log(F.factorial(F.least(x, F.lit(20))).cast("double"))).otherwise(stirling)
+def exact_test(hom_ref: int, het: int, hom_alt: int) -> tuple[float | None, float | None]:
+    """Exact Hardy-Weinberg and excess-heterozygosity p-values of one set of genotype counts; null without calls.
 
+    With n calls and m copies of the rarer allele fixed, the chance of h heterozygotes follows from
+    that of h - 2 by P(h) / P(h - 2) = 4 hom_minor hom_major / (h (h - 1)).
+    """
+    n, m = hom_ref + het + hom_alt, min(hom_ref, hom_alt) * 2 + het
+    if not n:
+        return None, None
+    h = np.arange(m % 2, m + 1, 2.0)
+    before = h[:-1]
+    minor = (m - before) / 2
+    steps = np.log(4 * minor * (n - before - minor) / ((before + 2) * (before + 1)))
+    chance = np.concatenate([[0.0], np.cumsum(steps)])
+    chance = np.exp(chance - chance.max())
+    own = chance[het // 2]
+    total = chance.sum()
+    return min(1.0, chance[chance <= own * (1 + 1e-7)].sum() / total), min(1.0, chance[het // 2:].sum() / total)
 
-def hwe_exact(hom_ref, het, hom_alt):
-    """(hwe, exc_het) struct: exact Hardy-Weinberg and excess-heterozygosity p-values.
 
-    With n calls and m minor-allele copies fixed, P(h) for heterozygote count h
-    is proportional to 2^h / (hom_major! h! hom_minor!).  The distribution is
-    evaluated in log space inside the row (no shuffle), over h of m's parity.
-    """
-    n = hom_ref + het + hom_alt
-    m = F.least(2 * hom_alt + het, 2 * hom_ref + het)
-
-    def log_p(h):
-        minor = (m - h) / 2
-        major = n - h - minor
-        return (h.cast("double") * F.log(F.lit(2.0)) - _ln_factorial(major.cast("int"))
-                - _ln_factorial(h) - _ln_factorial(minor.cast("int")))
-
-    hs = F.sequence(m % 2, m, F.lit(2))
-    lp_obs = log_p(het)
-    lps = F.transform(hs, lambda h: log_p(h))
-    top = F.array_max(lps)
-    probs = F.transform(lps, lambda v: F.exp(v - top))
-    total = F.aggregate(probs, F.lit(0.0), lambda acc, p: acc + p)
-    p_obs = F.exp(lp_obs - top)
-    tol = p_obs * (1 + 1e-7)
-    at_most = F.aggregate(probs, F.lit(0.0), lambda acc, p: acc + F.when(p <= tol, p).otherwise(0.0))
-    upper = F.aggregate(F.arrays_zip(hs.alias("h"), probs.alias("p")), F.lit(0.0),
-                        lambda acc, s: acc + F.when(s["h"] >= het, s["p"]).otherwise(0.0))
-    return F.when(n > 0, F.struct(F.least(F.lit(1.0), at_most / total).alias("hwe"),
-                                  F.least(F.lit(1.0), upper / total).alias("exc_het")))
+def hwe_exact(counts: DataFrame) -> DataFrame:
+    """Adds ``hwe`` and ``exc_het`` to rows with hom_ref, het and hom_alt; equal counts are tested once."""
+    key = ["hom_ref", "het", "hom_alt"]
+
+    @F.pandas_udf("hwe double, exc_het double")
+    def test(hom_ref, het, hom_alt):
+        import pandas as pd
+
+        return pd.DataFrame([exact_test(*row) for row in zip(hom_ref, het, hom_alt)], columns=["hwe", "exc_het"])
+
+    tested = counts.select(*key).distinct().withColumn("_p", test(*key)).select(*key, "_p.hwe", "_p.exc_het")
+    return counts.join(tested, key)
 
 
 def hwe_tags(sites: DataFrame, calls: DataFrame) -> DataFrame:
@@ -259,12 +254,8 @@ def hwe_tags(sites: DataFrame, calls: DataFrame) -> DataFrame:
     het = F.coalesce("het", F.lit(0)).cast("int")
     n = F.coalesce("n", F.lit(0)).cast("int")
     hom_ref = n - hom_alt - het
-    out = joined.select(*RECORD_KEY, "alt_idx", hom_ref.alias("hom_ref"), het.alias("het"),
-                        hom_alt.alias("hom_alt"))
-    p = hwe_exact(F.col("hom_ref"), F.col("het"), F.col("hom_alt"))
-    return out.withColumn("_p", p).select(*RECORD_KEY, "alt_idx", "hom_ref", "het", "hom_alt",
-                                          F.col("_p.hwe").alias("hwe"),
-                                          F.col("_p.exc_het").alias("exc_het"))
+    out = joined.select(*RECORD_KEY, "alt_idx", hom_ref.alias("hom_ref"), het.alias("het"), hom_alt.alias("hom_alt"))
+    return hwe_exact(out).select(*RECORD_KEY, "alt_idx", "hom_ref", "het", "hom_alt", "hwe", "exc_het")
 
 
 def allele_fractions(calls: DataFrame) -> DataFrame:

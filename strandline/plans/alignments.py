@@ -15,6 +15,7 @@ from strandline.operators import seeding as SD
 from strandline.operators.manifest import resolve_sample_manifest as resolve_manifest
 from strandline.session import land_checked, land_table, scratch_dir, stage_table
 from strandline.sources import tables as T
+from strandline.sources.bam import PART_BYTES, read_bam
 
 # Region served by the alignment region lookup.
 ALIGNMENTS_REGION = ("chr2", 100_001, 150_000)
@@ -57,6 +58,14 @@ def ingest_alignments_to(spark: SparkSession, root: str, out: str) -> DataFrame:
         "batch", "sample", "qname", "flag", "contig", "pos", "end", "mapq", "cigar", "is_primary")
 
 
+def bam_records(spark: SparkSession, manifest: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Records of every sample's BAM file; ``manifest`` has batch, sample and path, one row per file."""
+    local = lambda path: F.regexp_replace(path, "^file:/+", "/")
+    files = manifest.select("batch", "sample", local(F.col("path")).alias("path"))
+    paths = [r.path for r in manifest.select("path").distinct().collect()]
+    return read_bam(spark, *paths, part_bytes=part_bytes).withColumn("path", local(F.col("path"))).join(files, "path").drop("path")
+
+
 def alignments_in_region(spark: SparkSession, root: str) -> DataFrame:
     """Records overlapping the lookup region."""
     contig, start, end = ALIGNMENTS_REGION
@@ -130,16 +139,20 @@ def align_reads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Both mates' records with pair flags, mate positions and template lengths."""
-    placed = AL.align_reads(T.fastq_reads(spark, root), T.genome_tiles(spark, root), T.contig_index(spark, root))
-    return AL.resolve_pairs(stage_table(placed, "placed-reads"))
+    """Both mates' records, placed where they fit together, with pair flags, mate positions and template lengths."""
+    return AL.resolve_pairs(placed_pairs(spark, T.fastq_reads(spark, root), root))
+
+
+def placed_pairs(spark: SparkSession, reads: DataFrame, root: str) -> DataFrame:
+    """Every read at its best place, with its mate's in view."""
+    scored = stage_table(AL.score_candidates(reads, T.genome_tiles(spark, root), T.contig_index(spark, root)), "scored-places")
+    placed = stage_table(AL.best_placements(reads, scored), "placed-reads")
+    return stage_table(AL.settle_pairs(placed, scored), "settled-reads")
 
 
 def aligned_from_reads(spark: SparkSession, reads: DataFrame, root: str) -> DataFrame:
     """Reads to duplicate-marked alignment records with read groups (aligned-read columns)."""
-    placed = stage_table(AL.align_reads(reads, T.genome_tiles(spark, root), T.contig_index(spark, root)),
-                         "placed-reads")
-    records = AL.with_read_group(AL.resolve_pairs(placed))
+    records = AL.with_read_group(AL.resolve_pairs(placed_pairs(spark, reads, root)))
     marked = A.with_duplicate_flags(A.mark_duplicates(records))
     return stage_table(marked.select(*T.SCHEMAS["aligned_reads"].fieldNames()), "sample-alignments")
 
