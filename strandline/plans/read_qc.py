@@ -109,9 +109,15 @@ def _stages(spark, root):
 
 def qc_summary(spark: SparkSession, root: str) -> DataFrame:
     """Batch QC summary: one row per sample with raw and clean totals, kept share, quality and duplication."""
-    reads = _reads(spark, root)
+    reads, stages = _reads(spark, root), _stages(spark, root)
     recs = Q.clean_records(reads)
-    return Q.qc_summary_of(recs, Q.passing_pairs(reads), Q.mate_pairs(recs), _stages(spark, root))
+    raw = stages.where("stage = 'raw'")
+    key = ["batch", "sample"]
+    # Raw samples are trimmed and filtered; samples that arrive clean are only filtered.
+    trimmed = Q.read_qc_run(reads.join(raw, key, "left_semi")).where("verdict = 'pass'")
+    filtered = Q.passing_pairs(reads.join(raw, key, "left_anti"))
+    clean = trimmed.select(*filtered.columns).unionByName(filtered)
+    return Q.qc_summary_of(recs, clean, Q.mate_pairs(recs), stages)
 
 
 def sample_read_qc(spark: SparkSession, root: str) -> DataFrame:
