@@ -15,8 +15,6 @@ copies neither fill leaves nor displace each other.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -25,35 +23,36 @@ from pyspark.sql import functions as F
 from strandline.session import stage_table
 
 
-@dataclass
-class Forest:
-    """Complete binary trees: per tree and inner node a unit normal and a threshold."""
-
-    normals: np.ndarray
-    thresholds: np.ndarray
-    depth: int
-
-    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
-        """Leaf of every vector in every tree."""
-        out = np.zeros((len(vectors), len(self.normals)), np.int64)
-        for tree, (normal, threshold) in enumerate(zip(self.normals, self.thresholds)):
-            node = np.zeros(len(vectors), np.int64)
-            for _ in range(self.depth):
-                side = (vectors * normal[node]).sum(axis=1) > threshold[node]
-                node = 2 * node + 1 + side
-            out[:, tree] = node - (2 ** self.depth - 1)
-        return out
-
-    def order(self, vectors: np.ndarray) -> np.ndarray:
-        """All leaves, numbered through from tree to tree, in the order in which each vector opens them."""
-        flat = self.normals.reshape(-1, self.normals.shape[2])
-        margins = (vectors @ flat.T).reshape(len(vectors), *self.thresholds.shape) - self.thresholds
-        crossed = np.zeros((len(vectors), len(self.normals), 1))
-        for level in range(self.depth):
-            at = margins[:, :, 2 ** level - 1:2 ** (level + 1) - 1]
-            behind = np.stack([np.maximum(at, 0), np.maximum(-at, 0)], axis=-1) ** 2
-            crossed = (crossed[..., None] + behind).reshape(len(vectors), len(self.normals), -1)
-        return np.argsort(crossed.reshape(len(vectors), -1), axis=1, kind="stable")
+#: Complete binary trees: per tree and inner node a unit normal and a threshold, and the depth.
+#: A plain tuple, so that workers can read it without this package.
+Forest = tuple[np.ndarray, np.ndarray, int]
+QUERIES_AT_ONCE = 512
+SAMPLE_BYTES = 64 << 20
+
+
+def leaves_of(forest: Forest, vectors: np.ndarray) -> np.ndarray:
+    """Leaf of every vector in every tree."""
+    normals, thresholds, depth = forest
+    out = np.zeros((len(vectors), len(normals)), np.int64)
+    for tree, (normal, threshold) in enumerate(zip(normals, thresholds)):
+        node = np.zeros(len(vectors), np.int64)
+        for _ in range(depth):
+            side = (vectors * normal[node]).sum(axis=1) > threshold[node]
+            node = 2 * node + 1 + side
+        out[:, tree] = node - (2 ** depth - 1)
+    return out
+
+
+def leaf_order(forest: Forest, vectors: np.ndarray) -> np.ndarray:
+    """All leaves, numbered through from tree to tree, in the order in which each vector opens them."""
+    normals, thresholds, depth = forest
+    margins = (vectors @ normals.reshape(-1, normals.shape[2]).T).reshape(len(vectors), *thresholds.shape) - thresholds
+    crossed = np.zeros((len(vectors), len(normals), 1))
+    for level in range(depth):
+        at = margins[:, :, 2 ** level - 1:2 ** (level + 1) - 1]
+        behind = np.stack([np.maximum(at, 0), np.maximum(-at, 0)], axis=-1) ** 2
+        crossed = (crossed[..., None] + behind).reshape(len(vectors), len(normals), -1)
+    return np.argsort(crossed.reshape(len(vectors), -1), axis=1, kind="stable")
 
 
 def fit_forest(sample: np.ndarray, trees: int, depth: int, seed: int = 7) -> Forest:
@@ -75,7 +74,7 @@ def fit_forest(sample: np.ndarray, trees: int, depth: int, seed: int = 7) -> For
             threshold = np.median(along) if len(rows) else 0.0
             normals[tree, node], thresholds[tree, node] = normal, threshold
             parts[2 * node + 1], parts[2 * node + 2] = rows[along <= threshold], rows[along > threshold]
-    return Forest(normals, thresholds, depth)
+    return normals, thresholds, depth
 
 
 def _matrix(column) -> np.ndarray:
@@ -102,17 +101,20 @@ def _hits(stored, asked, k: int):
     columns = ["query_id", "vec_id", "score", "row"]
     if not len(stored) or not len(asked):
         return pd.DataFrame({c: [] for c in columns})
-    values, wanted = _matrix(stored["embedding"]), _matrix(asked["embedding"])
+    values = _matrix(stored["embedding"])
     sizes = np.sqrt((values * values).sum(axis=1))
-    rough = _unit(wanted) @ (values / sizes[:, None]).T
+    units = (values / sizes[:, None]).T
     out = []
-    for query_id, vector, near in zip(asked["query_id"], wanted, rough):
-        # The query's own entry may be among them, so one more than k; equal scores all stay in.
-        least = np.partition(near, -(k + 1))[-(k + 1)] if len(near) > k else -np.inf
-        at = np.flatnonzero(near >= least - 1e-12)
-        exact = (values[at] * vector).sum(axis=1) / (sizes[at] * np.sqrt((vector * vector).sum()))
-        hits = sorted((-s, i, row) for s, row in zip(exact, at) for i in stored["ids"].iloc[row] if i != query_id)
-        out += [(query_id, i, -s, row) for s, i, row in hits[:k]]
+    for start in range(0, len(asked), QUERIES_AT_ONCE):
+        part = asked.iloc[start:start + QUERIES_AT_ONCE]
+        wanted = _matrix(part["embedding"])
+        for query_id, vector, near in zip(part["query_id"], wanted, _unit(wanted) @ units):
+            # The query's own entry may be among them, so one more than k; equal scores all stay in.
+            least = np.partition(near, -(k + 1))[-(k + 1)] if len(near) > k else -np.inf
+            at = np.flatnonzero(near >= least - 1e-12)
+            exact = (values[at] * vector).sum(axis=1) / (sizes[at] * np.sqrt((vector * vector).sum()))
+            hits = sorted((-s, i, row) for s, row in zip(exact, at) for i in stored["ids"].iloc[row] if i != query_id)
+            out += [(query_id, i, -s, row) for s, i, row in hits[:k]]
     return pd.DataFrame(out, columns=columns)
 
 
@@ -129,15 +131,15 @@ def leaves_needed(entries: DataFrame, queries: DataFrame, forest, k: int, recall
             hits = _hits(pdf, asked, k)
             if len(hits):
                 found = _matrix(pdf["embedding"].iloc[hits.pop("row")])
-                yield hits.assign(leaves=list(forest.value.leaves_of(_unit(found))))
+                yield hits.assign(leaves=list(leaves_of(forest.value, _unit(found))))
 
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     true = (entries.mapInPandas(scan, "query_id long, vec_id long, score double, leaves array<long>")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "leaves").collect())
-    trees = np.arange(len(forest.value.normals)) * 2 ** forest.value.depth
+    trees = np.arange(len(forest.value[0])) * 2 ** forest.value[2]
     opened = {}
     for query_id, vector in vectors.items():
-        order = forest.value.order(_unit(np.array([vector], np.float64)))[0]
+        order = leaf_order(forest.value, _unit(np.array([vector], np.float64)))[0]
         opened[query_id] = np.argsort(order) + 1
     needed = sorted(opened[r.query_id][trees + np.array(r.leaves)].min() for r in true)
     return int(needed[int(np.ceil(recall * len(needed))) - 1]) if needed else 0
@@ -151,7 +153,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12,
     Ties go to the smaller id.  Vectors that are null, zero or hold null or non-finite
     components take no part, as query or candidate.  Rows that repeat an id count once; if
     its vectors differ, each is searched.  The trees are fitted on at most ``sample_rows``
-    vectors, picked by hash, and have at least eight of these in a leaf; every vector is
+    vectors and about ``SAMPLE_BYTES``, picked by hash, and have at least eight of these in a leaf; every vector is
     indexed.  A leaf with more than ``block_rows`` vectors is searched in several tasks.
 
     Each query opens ``search_leaves`` leaves, or more where ``probes`` of the queries need more
@@ -163,6 +165,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12,
         usable(vectors).distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
         .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "forest-entries")
     count = entries.count()
+    width = entries.agg(F.max(F.size("embedding"))).first()[0] or 1
+    sample_rows = min(sample_rows, max(1024, SAMPLE_BYTES // (8 * width)))
     picked = entries.orderBy(F.xxhash64("embedding"), F.col("ids")[0]).limit(sample_rows).select("embedding").collect()
     result = "query_id long, vec_id long, score double"
     spark = vectors.sparkSession
@@ -174,8 +178,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12,
     wanted = usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
     opened = leaves_needed(entries, wanted, forest, k, recall, probes)
     if opened > search_leaves and opened >= 2 ** depth:
-        whole = forest.value
-        forest = spark.sparkContext.broadcast(Forest(whole.normals[:1], whole.thresholds[:1], depth))
+        normals, thresholds, _ = forest.value
+        forest = spark.sparkContext.broadcast((normals[:1], thresholds[:1], depth))
     opened = max(opened, search_leaves)
     blocks = max(1, int(count / 2 ** depth // block_rows) + 1)
 
@@ -183,7 +187,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12,
         for pdf in frames:
             for at in range(0, len(pdf), 1024):
                 part = pdf.iloc[at:at + 1024]
-                leaves = forest.value.leaves_of(_unit(_matrix(part["embedding"])))
+                leaves = leaves_of(forest.value, _unit(_matrix(part["embedding"])))
                 for tree in range(leaves.shape[1]):
                     yield part.assign(tree=tree, leaf=leaves[:, tree])
 
@@ -193,7 +197,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12,
         for pdf in frames:
             for at in range(0, len(pdf), 32):
                 part = pdf.iloc[at:at + 32]
-                order = forest.value.order(_unit(_matrix(part["embedding"])))[:, :opened]
+                order = leaf_order(forest.value, _unit(_matrix(part["embedding"])))[:, :opened]
                 tree, leaf = np.divmod(order.ravel(), 2 ** depth)
                 yield pd.DataFrame({"query_id": np.repeat(part["query_id"].to_numpy(), order.shape[1]),
                                     "embedding": part["embedding"].repeat(order.shape[1]).to_numpy(),

@@ -33,14 +33,14 @@ class Capacity:
 
     ``rule`` is ``norm`` (least left free) or ``dot`` (demand points where most is free).
     The default limits on documents and attention cost are those that the token limit
-    implies, so they never bind on their own.
+    implies; with them the two only help to choose among sequences with room.
     """
 
     tokens: int = 2048
     documents: int | None = None
     attention: int | None = None
     rule: str = "norm"
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
 
     def limits(self) -> np.ndarray:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens ** 2], float)
@@ -117,16 +117,17 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     Pieces are dealt at random into groups of about ``PIECES_PER_GROUP``, which are packed
     independently: with so many pieces of every length at hand, a group wastes next to
     nothing, and no task holds more than a group.  Pieces that fill a sequence need no
-    search.  Sequence numbers are unique but not dense.
+    search.  Sequence numbers are unique but not dense.  Equal rows are separate pieces, dealt by
+    their place in the table like all others; so ``pieces`` must be a stored table.
     """
     groups = max(1, -(-pieces.count() // PIECES_PER_GROUP))
 
     def place(pdf):
         pdf = pdf.sort_values(["length", *(c for c in pdf.columns if c != "length")], ascending=False)
         chosen, offset = best_fit(pdf["length"].to_numpy(), capacity)
-        return pdf.assign(sequence_id=chosen + pdf["_group"].iloc[0] * PIECES_PER_GROUP * 4, offset=offset)
+        return pdf.assign(sequence_id=chosen + (int(pdf["_group"].iloc[0]) << 32), offset=offset)
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns, F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("_group").applyInPandas(
         place, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, _group long, "
                "sequence_id long, offset long").drop("_group")

@@ -100,12 +100,12 @@ def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.0, m
     Every column is kept.
     """
     rows = describe(docs).groupBy("doc_id", "source", "hash").agg(F.sum("size").alias("size"))
-    copies = (mix(rows, weights, share, max_epochs).where("copies > 0")
-              .select(F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"), F.col("copies").alias("_copies")))
-    same = docs["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(docs["doc_id"], docs["text"]) == copies["_hash"])
-    return (docs.join(copies, same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*docs.columns))
+    copies = mix(rows, weights, share, max_epochs).where("copies > 0").select(F.struct("doc_id", "hash", "copies").alias("taken"))
+    # All columns of a document travel in one, so that none can clash with the mix's own.
+    whole = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("taken.doc_id")) & (F.xxhash64("doc.doc_id", "doc.text") == F.col("taken.hash"))
+    return (whole.join(copies, same)
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("taken.copies").cast("int")))).select("doc.*"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -24,24 +24,28 @@ def byte_letters() -> dict[str, int]:
 
 
 class Encoder:
-    """Ids of texts, in which the names of special tokens are ordinary text."""
+    """Ids of texts, in which the name of a special token is that token."""
 
     def __init__(self, path: str):
         import tiktoken
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i
-                 for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token not in special}
-        self.bpe = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+                 for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token not in self.special}
+        self.bpe = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
+                                     special_tokens=self.special)
+        ranks = ranks | {name.encode(): i for name, i in self.special.items()}
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 
     def ids(self, text: str | None) -> np.ndarray:
         """Ids as little-endian unsigned 32-bit numbers; none for a null or empty text."""
-        return np.array(self.bpe.encode_ordinary(text or ""), "<u4")
+        text = text or ""
+        named = any(name in text for name in self.special)
+        return np.array(self.bpe.encode(text, allowed_special="all") if named else self.bpe.encode_ordinary(text), "<u4")
 
     def starts(self, text: str | None) -> np.ndarray:
         """Index of the character in which each token starts; the space that leads a word belongs to it."""

@@ -12,6 +12,7 @@ forms share evidence.  Texts are scored whole.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -86,7 +87,8 @@ def fit_chain(features: list[str], known: list[list[int]], targets: np.ndarray,
     rows = np.repeat(np.arange(len(known)), counts)
     cols = np.array([f for k in known for f in k], np.int64)
     n, width, chain = len(known), len(features), targets.shape[1]
-    fold = np.arange(n) % folds
+    # Equal texts share a fold, so no prediction comes from a model that saw a copy.
+    fold = np.array([zlib.crc32(np.array(k, np.int64)) % folds for k in known])
     guessed = np.zeros((n, chain))
     weights, links, constants = np.zeros((width, chain)), [], np.zeros(chain)
 
@@ -155,7 +157,6 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_features
                 (F.col("toxic") * F.col("quality")).alias("toxic_prose"), "toxic"), "toxicity-sample")
     features = telling_features(texts, max_features, min_texts, min_surprise)
     index = {f: i for i, f in enumerate(features)}
-    # The order is a repeatable shuffle, so that folds hold like texts.
     rows = (texts.withColumn("known", F.array_intersect("features", F.lit(features).cast("array<string>")))
             .orderBy(F.xxhash64("features"), *CATEGORIES).select("known", *CATEGORIES).collect())
     if not rows:

@@ -1,5 +1,9 @@
 """Neighbours found through the forest, against all pairs of small made-up vectors."""
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 
@@ -50,3 +54,21 @@ def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [1.0, 1.0], 0)], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest(table, table.where("vec_id = 0")).collect()] == [(0, 1)]
     assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_workers_need_no_copy_of_the_package(tmp_path):
+    """The driver finds the package by its own path, which workers do not inherit."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    script = tmp_path / "job.py"
+    script.write_text(f"""
+import sys
+sys.path.insert(0, {root!r})
+from strandline.llm.projection_forest import nearest
+from strandline.session import build_session
+spark = build_session("local[2]")
+table = spark.createDataFrame([(i, [float(i % 7), 1.0, float(i)]) for i in range(200)], "vec_id long, embedding array<double>")
+print("rows", nearest(table, table.where("vec_id % 50 = 0"), leaf_size=16).count())
+""")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=120)
+    assert "rows 20" in done.stdout, done.stderr[-2000:]

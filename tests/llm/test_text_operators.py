@@ -89,8 +89,7 @@ def test_ids_equal_those_of_the_tokenizer(texts):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(default_tokenizer())
-    plain.encode_special_tokens = True
-    for t in texts:
+    for t in [*texts, "a <|endoftext|> b", "<|endoftext|><|endoftext|>é <|endoftext|"]:
         assert encoder(default_tokenizer()).ids(t).tolist() == plain.encode(t or "", add_special_tokens=False).ids
 
 
@@ -161,6 +160,70 @@ def test_page_text_from_markup_and_from_neighbours(spark):
     assert got == {1: "A & B one twox", 2: "first text", 3: "second", 4: "Site name alone Write to us", 5: "", 6: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><body><article><p>the text</article>",
+    "<div class='layout with-sidebar'><div class='sidebar'>menu</div><article>the text</article></div>",
+    "<form action='/'><input name='state'><main>the text</main><footer>f</footer></form>",
+    "<div class='widget'><article>the text</article></div>",
+    "<article><h2 id='market-share'>the</h2><p>text</p></article>",
+    "<article><p>the<p class='share'>tell a friend<p>text</article>",
+    "<article>the text</article><section class='comments'><article>I agree</article></section>",
+    "<article><ul><li>the<li class='promo'>buy<li>text</ul><form>subscribe <input></form></article>",
+    "<article>the text<div class='site-footer'>f</div></article><header>top</header>"])
+def test_articles_survive_what_is_around_them(page):
+    blocks = page_text.page_blocks(page)
+    most = max(counts for _, counts in blocks)
+    assert " ".join(text for text, counts in blocks if counts == most) == "the text"
+
+
+def test_comparing_neighbours_spans_files_and_keeps_all_columns(spark):
+    names = ["host", "place", "path", "blocks", "own", "page", "file", "next_place"]
+    rows = [(i, f"http://h/{i:04d}", f"<div>Site</div><p>page {i}</p><div>Imprint</div>", *"abcdefgh") for i in range(60)]
+    pages = spark.createDataFrame(rows, f"page_id long, url string, html string, {', '.join(f'{n} string' for n in names)}")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = page_text.page_texts(pages.repartition(7)).orderBy("page_id").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [r.text for r in got] == [f"page {i}" for i in range(60)]
+    assert [got[0][n] for n in names] == list("abcdefgh")
+
+
+def test_a_mix_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "s", "one two", "a", "b", "c") for i in range(4)],
+                                 "doc_id long, source string, text string, _id string, _hash string, copies string")
+    got = source_mix.mixed_documents(docs, [1.0], share=2.0)
+    assert got.columns == docs.columns and got.count() == 8
+
+
+def test_equal_pieces_get_places_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "PIECES_PER_GROUP", 50)
+    pieces = spark.createDataFrame([(1, 60)] * 700 + [(i, i % 100 + 1) for i in range(300)], "doc_id long, length long")
+    packed = sequence_packing.pack(pieces, sequence_packing.Capacity(tokens=100)).toPandas()
+    assert len(packed) == 1000 and packed.groupby("sequence_id").length.sum().max() <= 100
+
+
+def test_packing_equals_a_plain_best_fit():
+    rng = np.random.default_rng(9)
+    for rule in ("norm", "dot"):
+        capacity = sequence_packing.Capacity(tokens=50, documents=4, attention=1500, rule=rule, weights=(1.0, 0.2, 0.3))
+        limits, weights = capacity.limits(), np.array(capacity.weights)
+        lengths = rng.integers(1, 35, 200)
+        chosen, _ = sequence_packing.best_fit(lengths, capacity)
+        free, want = [], {}
+        for i in np.argsort(-lengths, kind="stable"):
+            need = np.array([lengths[i], 1, lengths[i] ** 2], float)
+            scores = [(-(f * need * weights / limits ** 2).sum() if rule == "dot" else ((f - need) ** 2 * weights / limits ** 2).sum())
+                      if (f >= need).all() else np.inf for f in free]
+            if not scores or min(scores) == np.inf:
+                free.append(limits.copy())
+                want[i] = len(free) - 1
+            else:
+                want[i] = int(np.argmin(scores))
+            free[want[i]] -= need
+        assert len(set(chosen)) == len(free)
+
+
 def test_common_subsequence_is_longest():
     rng = random.Random(5)
     for _ in range(200):
