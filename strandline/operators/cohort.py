@@ -402,3 +402,32 @@ def allele_frequency_em(calls: DataFrame) -> DataFrame:
                  *[F.when(usable, F.pow(F.lit(10.0), -F.get(pl, i) / 10.0)).alias(f"l{i}")
                    for i in range(3)]))
     return c.groupBy(*RECORD_KEY).applyInPandas(_em_group, EM_SCHEMA)
+
+
+def merge_batches(sites: DataFrame, calls: DataFrame) -> DataFrame:
+    """The joint-called records of all batches as one cohort: one row per position, batch and sample with a call.
+
+    Records at one position share the longest REF; each ALT gets the bases that its own REF lacks,
+    so every call spells the same bases as before.  ALTs are ordered by copies over all calls.  A
+    sample whose calls at one position differ gets './.'.
+    """
+    place = ["contig", "pos"]
+    records = sites.select(*RECORD_KEY).unionByName(calls.select(*RECORD_KEY)).distinct()
+    refs = records.groupBy(*place).agg(F.max(F.struct(F.length("ref").alias("n"), F.upper("ref").alias("ref")))["ref"].alias("m_ref"))
+    alleles = (records.join(refs, place).select("*", F.posexplode(A.alt_list(F.upper("alts"))).alias("i", "alt"))
+               .withColumn("allele", F.col("i") + 1)
+               .withColumn("alt", F.when(F.col("alt").startswith("<") | (F.col("alt") == "*"), F.col("alt")).otherwise(
+                   F.concat("alt", F.substring("m_ref", F.length("ref") + 1, F.length("m_ref"))))))
+    parsed = parsed_calls(calls)
+    copies = (parsed.select(*RECORD_KEY, F.explode(F.array("a1", "a2")).alias("allele")).where("allele > 0")
+              .groupBy(*RECORD_KEY, "allele").agg(F.count("*").alias("copies")))
+    ordered = (alleles.join(copies, [*RECORD_KEY, "allele"], "left").groupBy(*place, "alt")
+               .agg((-F.sum(F.coalesce("copies", F.lit(0)))).alias("order"))
+               .groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("order", "alt")))["alt"].alias("m_alts")))
+    numbers = (alleles.join(ordered, place).groupBy(*RECORD_KEY, "m_ref", "m_alts")
+               .agg(F.array_sort(F.collect_list(F.struct("allele", F.array_position("m_alts", F.col("alt")).alias("to"))))["to"].alias("to")))
+    new = lambda a: F.when(a == 0, F.lit(0)).otherwise(F.get("to", a - 1)).cast("int")
+    gt = A.gt_text(new(F.col("a1")), new(F.col("a2")), F.col("gt").contains("|"))
+    return (parsed.join(numbers, RECORD_KEY).groupBy(*place, F.col("m_ref").alias("ref"), F.array_join("m_alts", ",").alias("alts"), "batch", "sample")
+            .agg(F.collect_set(gt).alias("gts"))
+            .select(*place, "ref", "alts", "batch", "sample", F.when(F.size("gts") == 1, F.get("gts", F.lit(0))).otherwise("./.").alias("gt")))

@@ -10,6 +10,7 @@ from strandline.operators.normal_form import normalized_alleles
 from strandline.plans.release import release_cohort
 from strandline.session import land_table, scratch_dir
 from strandline.sources import tables as T
+from strandline.sources.vcf import write_merged
 
 # Region served by the region lookups of the cohort calls.
 CALLS_REGION = ("chr1", 200_001, 400_000)
@@ -43,6 +44,17 @@ def normalize_variants(spark: SparkSession, root: str) -> DataFrame:
     return normalized_alleles(_sites(spark, root), T.genome_tiles(spark, root))
 
 
+def merge_batches_to(spark: SparkSession, root: str, out: str) -> DataFrame:
+    merged = land_table(C.merge_batches(_sites(spark, root), _calls(spark, root)), f"{out}/calls")
+    write_merged(merged, T.contig_index(spark, root), f"{out}/variants")
+    return merged
+
+
+def merge_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All batches' records as one cohort, written as one multi-sample variant file; one row per call."""
+    return merge_batches_to(spark, root, scratch_dir(spark, "merged-cohort"))
+
+
 def load_contigs_to(spark: SparkSession, root: str, out: str) -> DataFrame:
     index, wanted = T.contig_index(spark, root), T.contig_wanted(spark, root)
     C.unknown_wanted_contigs(index, wanted).write.parquet(f"{out}/unknown_wanted")

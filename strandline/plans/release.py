@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from strandline.operators import variant_stats as V
 from strandline.sources import vcf
 
 
+STAGES_AT_ONCE = 6
+
+
 def finished_attempt(spark: SparkSession, stage: str) -> str | None:
     """The folder under ``stage`` that a finished write left, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm
@@ -50,15 +54,19 @@ def write_release(sites: DataFrame, calls: DataFrame, contigs: DataFrame, wanted
     beside what it left, so no work is done twice and no rows are doubled.
     """
     spark = sites.sparkSession
-    paths = {}
-    for name, write in release_stages(sites, calls, contigs, wanted).items():
+
+    def finish(name: str, write) -> str:
         stage = f"{out.rstrip('/')}/{name}"
         done = finished_attempt(spark, stage)
         if not done:
             done = f"{stage}/attempt-{uuid.uuid4().hex}"
             write(done)
-        paths[name] = done
-    return paths
+        return done
+
+    # Most stages are small; side by side they fill the cores that one alone leaves idle.
+    stages = release_stages(sites, calls, contigs, wanted)
+    with ThreadPoolExecutor(STAGES_AT_ONCE) as pool:
+        return dict(zip(stages, pool.map(finish, stages, stages.values())))
 
 
 def release_cohort(sites: DataFrame, calls: DataFrame, contigs: DataFrame, wanted: DataFrame, out: str) -> DataFrame:
