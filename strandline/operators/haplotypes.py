@@ -18,7 +18,7 @@ from strandline.functions import cigar as C
 from strandline.operators.alignments import callable_reads
 from strandline.operators.normal_form import moved_left, with_reference
 from strandline.operators.pileup import REGION_BIN, active_regions
-from strandline.session import stage_table
+from strandline.session import spread, stage_table
 
 KEY = ["batch", "sample", "contig"]
 REGION = [*KEY, "r_start", "r_end"]
@@ -167,7 +167,7 @@ def haplotype_likelihoods(aligned: DataFrame, piled: DataFrame, gaps: DataFrame,
                         for i in range(len(named)) if any(i in g for g in groups)])
         return pd.Series(out)
 
-    scored = (seen.join(regions, REGION).join(haplotypes, REGION)
+    scored = (spread(seen.join(regions, REGION).join(haplotypes, REGION))
               .select(*REGION, "qname", "flag", "alleles",
                       F.explode(score("read.seq", "read.qual", "w_start", "window", "alleles", "sets")).alias("s")))
     allele = F.get("alleles", F.col("s.number"))
