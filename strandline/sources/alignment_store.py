@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strandline.operators.alignments import order_keys
-from strandline.operators.common import batch_contig_grid
+from strandline.operators.common import batch_contig_grid, bounded_broadcast
 from strandline.sources.tables import SCHEMAS
 
 
@@ -52,7 +52,7 @@ def sam_lines(aligned: DataFrame, contigs: DataFrame) -> DataFrame:
     record = F.concat_ws(
         "\t", text("qname"), number("flag"), text("contig"), number("pos"), number("mapq"), text("cigar"), mate, number("mate_pos"),
         number("tlen"), text("seq"), text("qual"), F.concat(F.lit("NM:i:"), F.col("nm").cast("string")), F.concat(F.lit("RG:Z:"), "rg_id"))
-    placed = aligned.join(F.broadcast(contigs.select("contig", "contig_idx")), "contig", "left")
+    placed = aligned.join(bounded_broadcast(contigs.select("contig", "contig_idx")), "contig", "left")
     records = placed.select("batch", "sample", F.lit(3).alias("part"), F.coalesce("contig_idx", F.lit(2 ** 31 - 1)).cast("long").alias("idx"),
                             F.coalesce("pos", F.lit(0)).cast("long").alias("at"), record.alias("line"))
     return (header(samples, 0, F.lit(0), F.lit("@HD\tVN:1.6\tSO:coordinate"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.operators.common import bounded_broadcast
 from strandline.operators.read_qc import PAIR_KEY, pairs_as_records
 
 
@@ -36,7 +37,7 @@ def read_fastq(spark: SparkSession, root: str) -> DataFrame:
              .withColumn("file", F.input_file_name())
              .withColumn("_id", F.monotonically_increasing_id()))
     first = lines.groupBy("file").agg(F.min("_id").alias("_first"))
-    numbered = lines.join(F.broadcast(first), "file").withColumn("_line", F.col("_id") - F.col("_first"))
+    numbered = lines.join(bounded_broadcast(first), "file").withColumn("_line", F.col("_id") - F.col("_first"))
     recs = numbered.groupBy("batch", "sample", "mate", "file",
                             (F.col("_line") / 4).cast("long").alias("ordinal")).agg(
         *[F.max(F.when(F.col("_line") % 4 == i, F.col("value"))).alias(n)

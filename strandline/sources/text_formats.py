@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from strandline.functions import alleles as A
+from strandline.operators.common import bounded_broadcast
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -180,7 +181,7 @@ def read_sam(spark: SparkSession, paths, sample: str, batch: str) -> DataFrame:
         zero(7).alias("mate_pos"), F.get(f, 8).cast("long").alias("tlen"), star(9).alias("seq"),
         star(10).alias("qual"), F.when(nm != "", nm.cast("int")).alias("nm"),
         F.when(rg != "", rg).alias("_rg"))
-    out = recs.join(F.broadcast(rgs), (F.col("file") == F.col("rg_file")) & (F.col("_rg") == F.col("rg_id")),
+    out = recs.join(bounded_broadcast(rgs), (F.col("file") == F.col("rg_file")) & (F.col("_rg") == F.col("rg_id")),
                     "left")
     return out.select("sample", "batch", "qname", "flag", "contig", "pos", "mapq", "cigar", "mate_contig",
                       "mate_pos", "tlen", "seq", "qual", "nm", "rg_id", "rg_lb", "rg_pl", "rg_sm", "rg_pu")
@@ -208,7 +209,7 @@ def read_vcf(spark: SparkSession, paths, batch: str):
         dot(F.get("f", 5)).cast("double").alias("qual"), dot(F.get("f", 6)).alias("filter"),
         F.regexp_extract(F.get("f", 7), r"(?:^|;)DP=(\d+)", 1).alias("_dp"), "file", "f")
     sites = sites.withColumn("dp", F.when(F.col("_dp") != "", F.col("_dp").cast("int"))).drop("_dp")
-    joined = sites.join(F.broadcast(head), "file")
+    joined = sites.join(bounded_broadcast(head), "file")
     fmt = F.split(F.get("f", 8), ":")
     calls = joined.select("contig", "pos", "batch", "ref", "alts", fmt.alias("fmt"),
                           F.posexplode(F.slice("f", F.lit(10), F.size("f"))).alias("i", "v"), "names")
@@ -230,7 +231,7 @@ def read_gvcfs(spark: SparkSession, paths, batch: str) -> DataFrame:
     head = lines.where(F.col("value").startswith("#CHROM")).select(
         "file", F.get(F.split("value", "\t"), 9).alias("sample"))
     data = lines.where(~F.col("value").startswith("#")).select("file", F.split("value", "\t").alias("f"))
-    j = data.join(F.broadcast(head), "file")
+    j = data.join(bounded_broadcast(head), "file")
     vals = F.map_from_arrays(F.split(F.get("f", 8), ":"), F.split(F.get("f", 9), ":"))
     info_end = F.regexp_extract(F.get("f", 7), r"(?:^|;)END=(\d+)", 1)
     gt = vals["GT"]
