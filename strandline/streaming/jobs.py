@@ -28,10 +28,11 @@ def record_digest(columns) -> F.Column:
 
 
 def _source(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None):
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    # Each match may be a file or a folder of part files.
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _run(query):

@@ -123,3 +123,12 @@ def test_gvcf_store_survives_restart(spark, odd):
     os.link(files[1], os.path.join(landing, "gvcf_records_resent.parquet"))
     final = S.incremental_gvcf_store(spark, landing, store, files_per_trigger=1)
     assert_same(final, Q.INCREMENTAL_GVCF_STORE, odd)
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd, tmp_path):
+    for table in ("sample_manifest", "fastq_reads", "gvcf_records"):
+        spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    root = str(tmp_path)
+    assert_same(S.late_submission_report(spark, root, fresh()), Q.LATE_SUBMISSION_REPORT, odd)
+    assert_same(S.streaming_read_qc(spark, root, fresh()), Q.STREAMING_READ_QC, odd)
+    assert_same(S.incremental_gvcf_store(spark, root, fresh()), Q.INCREMENTAL_GVCF_STORE, odd)
