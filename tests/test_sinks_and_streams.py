@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from strandline.plans import sinks as P
 from strandline.plans import sinks_sql as Q
 from strandline.sources import fastq, vcf
+from strandline.sources.tables import SCHEMAS
 from strandline.streaming import jobs as S
 from tests.compare import assert_same
 
@@ -125,10 +127,22 @@ def test_gvcf_store_survives_restart(spark, odd):
     assert_same(final, Q.INCREMENTAL_GVCF_STORE, odd)
 
 
-def test_streams_read_tables_stored_as_folders(spark, odd, tmp_path):
-    for table in ("sample_manifest", "fastq_reads", "gvcf_records"):
-        spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    # All rows are made up for this test.
+    day = lambda d: datetime(2026, 1, d)
+    rows = {
+        "sample_manifest": [{"entry_id": 1, "submitted_at": day(5)}, {"entry_id": 2, "submitted_at": day(1)},
+                            {"entry_id": 3, "submitted_at": day(4)}],
+        "fastq_reads": [{"mate": 1, "read_idx": i, "name": f"r{i}", "seq": "ACGN", "qual": "IIII"} for i in range(3)],
+        "gvcf_records": [{"contig": "chr1", "pos": p, "ref": "A"} for p in (10, 20)],
+    }
+    for table, some in rows.items():
+        schema = SCHEMAS[table]
+        full = [tuple(({"batch": "B", "sample": "S"} | row).get(name) for name in schema.fieldNames()) for row in some]
+        spark.createDataFrame(full, schema).repartition(2).write.parquet(f"{tmp_path}/{table}.parquet")
     root = str(tmp_path)
-    assert_same(S.late_submission_report(spark, root, fresh()), Q.LATE_SUBMISSION_REPORT, odd)
-    assert_same(S.streaming_read_qc(spark, root, fresh()), Q.STREAMING_READ_QC, odd)
-    assert_same(S.incremental_gvcf_store(spark, root, fresh()), Q.INCREMENTAL_GVCF_STORE, odd)
+    late = {(r.day.day, r.on_time, r.late) for r in S.late_submission_report(spark, root, fresh()).collect()}
+    assert late == {(5, 1, 0), (1, 0, 1), (4, 1, 0)}
+    counters = S.streaming_read_qc(spark, root, fresh()).select("reads", "bases", "q30_bases", "n_bases").collect()
+    assert [tuple(r) for r in counters] == [(3, 12, 12, 3)]
+    assert {r.pos for r in S.incremental_gvcf_store(spark, root, fresh()).collect()} == {10, 20}
