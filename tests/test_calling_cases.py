@@ -146,3 +146,14 @@ def test_site_clusters_do_not_depend_on_bin_size(spark):
     expected = [[0, 1, 2], [3, 4], [5, 6], [7], [8, 9], [10]]
     for size in (7, 50, 100, 1000):
         assert groups(size) == expected
+
+
+def test_positions_with_equal_counts_are_called_once(spark, monkeypatch):
+    piled = spark.range(1, 501).selectExpr(
+        "'B' batch", "'S' sample", "'chrT' contig", "id pos", "if(id % 2 = 0, 'A', 'a') ref_base", "20 a", "0 c",
+        "if(id % 5 = 0, 12, 0) g", "0 t", "0 n", "0 del", "0 ins", "if(id % 5 = 0, 32, 20) depth")
+    worked, genotyped = [], K.genotyped
+    monkeypatch.setattr(K, "genotyped", lambda x, *rest: worked.append(x.count()) or genotyped(x, *rest))
+    calls = K.call_genotypes(piled).groupBy("ref", "alts", "gt", "dp").count().collect()
+    assert {tuple(r) for r in calls} == {("A", "<NON_REF>", "0/0", 20, 400), ("A", "G,<NON_REF>", "0/1", 32, 100)}
+    assert sum(worked) == 2
