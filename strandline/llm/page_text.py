@@ -1,10 +1,10 @@
 """Main text of web pages, from markup and from what pages with neighbouring addresses share.
 
-A page is a list of text blocks.  Markup settles most of them: menus, footers, adverts,
-forms, scripts and the like go, and what stands in an article element stays.  Pages that
-name no article are compared with the page before and after them in the order of URL
-paths on their host: blocks are aligned by longest common subsequence, and those that both
-pages share are template, not text, and go.
+A page is a list of text blocks.  Markup rules out menus, footers, adverts, forms, scripts and
+the like.  Every page is compared with the page before and after it in the order of URL paths
+on their host, among those that name their article or among the others: blocks are aligned by longest common subsequence, and those that both pages
+share look like template, not text.  Where a page names its article, its markup has the last
+word, since articles quote each other too; on other pages, shared blocks go.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strandline.operators.common import bounded_broadcast
 from strandline.session import stage_table
 
 #: Elements without an end tag.
@@ -44,6 +45,8 @@ HOLDERS = frozenset("ul ol menu dl table".split())
 HEAD = frozenset("base link meta noscript script style template title".split())
 #: How much a block counts as main text: in an article, in an article that marks would rule out, or elsewhere.
 ARTICLE_TEXT, MARKED_ARTICLE, OTHER_TEXT = 2, 1, 0
+#: Most pages with shared blocks that every task may hold, about 100 bytes each.
+MOST_SHARED = 500_000
 
 
 class _Blocks(HTMLParser):
@@ -176,14 +179,15 @@ def neighbours(pages: DataFrame, order: list[str]) -> DataFrame:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """Add ``text`` to every page; other columns but ``html`` are kept.
+    """Add ``text`` to every page, and ``n_shared``; other columns but ``html`` are kept.
 
     White space in a block becomes one space, and blocks are joined by one.  Null and empty
     pages, and pages with nothing but what surrounds an article, get an empty text.
-    Repeated pages stay, and a copy next to a page deletes nothing from it.
+    Repeated pages stay, and a copy next to a page deletes nothing from it.  ``n_shared`` counts
+    the blocks of the text that a neighbouring page has too: boilerplate that an article may hold.
     """
-    kind = T.StructType([T.StructField("text", T.StringType()), T.StructField("host", T.StringType()),
-                         T.StructField("path", T.StringType()), T.StructField("blocks", T.ArrayType(T.StringType()))])
+    kind = T.StructType([T.StructField("host", T.StringType()), T.StructField("path", T.StringType()),
+                         T.StructField("names_article", T.BooleanType()), T.StructField("blocks", T.ArrayType(T.StringType()))])
 
     @F.pandas_udf(kind)
     def extract(html, url):
@@ -193,21 +197,19 @@ def page_texts(pages: DataFrame) -> DataFrame:
         for page, address in zip(html, url):
             blocks = page_blocks(page)
             most = max((counts for _, counts in blocks), default=OTHER_TEXT)
-            article = [text for text, counts in blocks if counts == most and most != OTHER_TEXT]
-            settled = bool(article) or not blocks
-            rows.append((" ".join(article) if settled else None, *_host_and_path(address),
-                         None if settled else [text for text, _ in blocks]))
-        return pd.DataFrame(rows, columns=["text", "host", "path", "blocks"])
+            rows.append((*_host_and_path(address), most != OTHER_TEXT, [text for text, counts in blocks if counts == most]))
+        return pd.DataFrame(rows, columns=["host", "path", "names_article", "blocks"])
 
     # A page's own columns travel in one, so that none can clash with those made here.
-    kept = [c for c in pages.columns if c not in ("html", "text")]
+    kept = [c for c in pages.columns if c not in ("html", "text", "n_shared")]
     own = pages.select(F.struct(*kept).alias("own"), extract("html", "url").alias("page"))
-    read = stage_table(own, "page-blocks")
-    settled = read.where("page.text is not null").select("own.*", F.col("page.text").alias("text"))
-    open_pages = neighbours(read.where("page.text is null").select("own", "page.host", "page.path", "page.blocks"),
-                            ["host", "path", "own"])
-    after = open_pages.select(F.col("place").alias("next_place"), F.col("host").alias("next_host"),
-                              F.col("blocks").alias("next_blocks"))
+    read = stage_table(own.select("own", "page.*", F.monotonically_increasing_id().alias("row")), "page-blocks")
+    # Texts stay where they are: pages are put in order and compared by the hashes of their blocks.
+    marks = F.transform("blocks", lambda block: F.xxhash64(block))
+    ordered = neighbours(read.where(F.size("blocks") > 0).select("row", "own", "names_article", "host", "path", marks.alias("marks")),
+                         ["names_article", "host", "path", "own"]).drop("own", "path")
+    after = ordered.select(F.col("place").alias("next_place"), F.col("row").alias("next_row"), F.col("host").alias("next_host"),
+                           F.col("names_article").alias("next_names_article"), F.col("marks").alias("next_marks"))
 
     @F.pandas_udf(T.StructType([T.StructField("own", T.ArrayType(T.IntegerType())),
                                 T.StructField("next", T.ArrayType(T.IntegerType()))]))
@@ -217,17 +219,19 @@ def page_texts(pages: DataFrame) -> DataFrame:
         return pd.DataFrame([(shared_blocks(list(a), list(b)), shared_blocks(list(b), list(a)))
                              for a, b in zip(own, following)], columns=["own", "next"])
 
-    pairs = (open_pages.join(after, "next_place").where("host = next_host")
-             .select("place", "next_place", align("blocks", "next_blocks").alias("shared")))
-    pairs = pairs.select(F.explode(F.array(F.struct("place", F.col("shared.own").alias("gone")),
-                                           F.struct(F.col("next_place").alias("place"), F.col("shared.next").alias("gone")))
-                                   ).alias("p")).groupBy("p.place").agg(F.flatten(F.collect_list("p.gone")).alias("gone"))
-    left = F.filter("blocks", lambda b, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
-    compared = open_pages.join(pairs, "place", "left").select("own.*", F.array_join(left, " ").alias("text"))
-    return settled.unionByName(compared)
+    pairs = (ordered.join(after, "next_place").where("host = next_host and names_article = next_names_article")
+             .select("row", "next_row", align("marks", "next_marks").alias("both")))
+    shared = (pairs.select(F.inline(F.array(F.struct("row", F.col("both.own").alias("shared")),
+                                            F.struct(F.col("next_row").alias("row"), F.col("both.next").alias("shared")))))
+              .where(F.size("shared") > 0).groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared")))
+    # Few pages share a block; up to the limit, they go to the texts and no text moves.
+    shared = bounded_broadcast(stage_table(shared, "shared-blocks"), MOST_SHARED)
+    own_blocks = F.filter("blocks", lambda b, i: F.col("names_article") | F.col("shared").isNull() | ~F.array_contains("shared", i))
+    n_shared = F.when(F.col("names_article") & F.col("shared").isNotNull(), F.size("shared")).otherwise(0)
+    return read.join(shared, "row", "left").select("own.*", F.array_join(own_blocks, " ").alias("text"), n_shared.alias("n_shared"))
 
 
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Main text of every page and its length in characters."""
+    """Main text of every page, its length in characters, and how many of its blocks a neighbouring page has too."""
     texts = page_texts(spark.read.parquet(f"{root}/pages.parquet"))
-    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared")

@@ -160,6 +160,15 @@ def test_page_text_from_markup_and_from_neighbours(spark):
     assert got == {1: "A & B one twox", 2: "first text", 3: "second", 4: "Site name alone Write to us", 5: "", 6: ""}
 
 
+def test_pages_that_name_their_article_are_compared_too(spark):
+    rows = [(i, f"http://h/{i}", f"<nav>Menu</nav><article><p>Subscribe</p><p>story {i}</p></article>") for i in range(3)]
+    rows += [(3, "http://other/1", "<article><p>Subscribe</p></article>"), (4, "http://h/1b", "<div>Subscribe</div><p>note</p>")]
+    got = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: (r.text, r.n_shared) for r in got} == {
+        0: ("Subscribe story 0", 1), 1: ("Subscribe story 1", 1), 2: ("Subscribe story 2", 1), 3: ("Subscribe", 0),
+        4: ("Subscribe note", 0)}
+
+
 @pytest.mark.parametrize("page", [
     "<html><head><title>t</title><body><article><p>the text</article>",
     "<div class='layout with-sidebar'><div class='sidebar'>menu</div><article>the text</article></div>",
